@@ -14,7 +14,7 @@ from walletlens.functions.calendar import (
     weeks_crossed,
     weeks_in_year,
 )
-from walletlens.functions.formatting import percent_ratio, percent_string, period_label
+from walletlens.functions.formatting import percent_ratio, percent_string, period_label, rounded_ratio
 
 __all__ = [
     "days_between",
@@ -24,6 +24,7 @@ __all__ = [
     "percent_ratio",
     "percent_string",
     "period_label",
+    "rounded_ratio",
     "report_week",
     "week_start",
     "weeks_crossed",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlens.functions.calendar import pay_date, report_week, weeks_in_year
-from walletlens.functions.formatting import percent_string, period_label
+from walletlens.functions.formatting import percent_string, period_label, rounded_ratio
 
 
 def _year_month(time_col: str = "transaction_time"):
@@ -102,9 +102,7 @@ def charged_amount_trend(tx: DataFrame, by: str = "category") -> DataFrame:
         by,
         "number_trans",
         F.col("total_charged").cast("decimal(38,0)").alias("total_charged"),
-        F.round(F.try_divide(F.col("total_charged"), F.col("_amounts").cast("decimal(20,0)")), 2)
-        .cast("decimal(38,2)")
-        .alias("avg_charged"),
+        rounded_ratio("total_charged", "_amounts", 2).alias("avg_charged"),
     )
 
 

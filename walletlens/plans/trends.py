@@ -68,7 +68,7 @@ def monthly_billing_trend_collated(spark: SparkSession, data_dir: str) -> DataFr
     """Monthly Billing payments, matching the category label regardless of
     letter case and trailing blanks (a leading blank still differs)."""
     t = load_tables(spark, data_dir)
-    scope = F.lower(F.rtrim(F.col("category"))) == F.lit("billing")
+    scope = F.lower(F.regexp_replace(F.col("category"), r"[ \t\n\r\f]+$", "")) == F.lit("billing")
     rows = scope_transactions(t.exports, t.scenarios, product_filter=scope)
     return ts.monthly_trend(rows)
 

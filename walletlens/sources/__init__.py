@@ -12,7 +12,7 @@ from walletlens.sources.payments import (
     read_scenarios,
     read_statuses,
 )
-from walletlens.sources.storage import checkpoint_root, output_root
+from walletlens.sources.storage import checkpoint_root, materialize, output_root
 
 __all__ = [
     "EXPORT_YEARS",
@@ -23,6 +23,7 @@ __all__ = [
     "PaymentTables",
     "checkpoint_root",
     "load_tables",
+    "materialize",
     "output_root",
     "read_payments",
     "read_scenarios",

@@ -14,7 +14,7 @@ is one derived from the output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "walletlens.output.dir"
 
@@ -41,3 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = configured or f"{output_root(spark)}/_checkpoints"
     sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Used where a frame feeds several jobs (size checks, then the report): the
+    work before it runs once, and its lineage is cut, so a lost executor
+    re-reads the checkpoint instead of recomputing from the raw exports.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
