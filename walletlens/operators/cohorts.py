@@ -35,12 +35,12 @@ def cohort_assignment(tx: DataFrame) -> DataFrame:
     the join partition of a dominant account.
     """
     pairs = tx.select("customer_id", "transaction_time").distinct()
-    firsts = pairs.groupBy("customer_id").agg(F.min("transaction_time").alias("_first"))
-    return pairs.join(firsts, pairs["customer_id"].eqNullSafe(firsts["customer_id"])).select(
-        pairs["customer_id"],
-        pairs["transaction_time"],
+    firsts = pairs.groupBy(F.col("customer_id").alias("_customer")).agg(F.min("transaction_time").alias("_first"))
+    return pairs.join(firsts, F.col("customer_id").eqNullSafe(F.col("_customer"))).select(
+        "customer_id",
+        "transaction_time",
         F.month("_first").cast("int").alias("acquisition_month"),
-        months_crossed("_first", pairs["transaction_time"]).alias("subsequent_month"),
+        months_crossed("_first", "transaction_time").alias("subsequent_month"),
     )
 
 

@@ -53,17 +53,29 @@ def _bucket_expr(value: Column, bounds: list[float]) -> Column:
     return build(0, len(bounds))
 
 
-def _bucket_bounds(counts: DataFrame, value: str, distinct_values: int) -> list[float]:
+def _bucket_bounds(counts: DataFrame, value: str, rows: int) -> tuple[list[float], int]:
+    """Bucket bounds for the distinct values in ``counts`` and their number.
+
+    ``rows`` (the ranked frame's row count) bounds the number of distinct
+    values; only above ``SINGLE_BUCKET_VALUES`` are they counted exactly, in the
+    same job that takes quantiles for a fine bucketing (2,000 levels), which is
+    then thinned to the bucket count the distinct values call for.
+    """
+    if rows <= SINGLE_BUCKET_VALUES:
+        return [], rows
+    fine = 2_000
+    probs = [i / fine for i in range(1, fine)]
+    row = counts.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("q"),
+    ).first()
+    distinct_values = int(row["n"])
     if distinct_values <= SINGLE_BUCKET_VALUES:
-        return []
+        return [], distinct_values
     buckets = min(MAX_BUCKETS, max(2, distinct_values // VALUES_PER_BUCKET + 1))
-    probs = [i / buckets for i in range(1, buckets)]
-    row = (
-        counts.where(F.col(value).isNotNull())
-        .agg(F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("q"))
-        .first()
-    )
-    return sorted(set(row["q"] or []))
+    quantiles = row["q"] or []
+    step = max(1, len(quantiles) // buckets)
+    return sorted(set(quantiles[step - 1 :: step])), distinct_values
 
 
 def percent_ranks(
@@ -79,19 +91,14 @@ def percent_ranks(
     when it is expensive to recompute.
     """
     parts = list(partition_by)
-    # One pass measures every metric's number of distinct values (1% error),
-    # which decides bucketing and whether the rank tables may be broadcast.
-    sizes = df.agg(
-        *[
-            F.approx_count_distinct(F.struct(*parts, value) if parts else F.col(value), 0.01).alias(value)
-            for value, _, _ in specs
-        ]
-    ).first()
+    # The row count bounds every metric's number of distinct values.  Below
+    # the single-bucket limit no further measurement is needed; above it each
+    # metric counts its distinct values while taking its bucket bounds.
+    rows = df.count()
     result = df
     for value, descending, out in specs:
-        distinct_values = int(sizes[value] or 0)
-        ranks = _rank_table(df, value, descending, out, parts, distinct_values)
-        if distinct_values <= SINGLE_BUCKET_VALUES:
+        ranks, bounded = _rank_table(df, value, descending, out, parts, rows)
+        if bounded:
             ranks = F.broadcast(ranks)
         cond = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in parts + [value]]
         keys = [f"_key_{c}" for c in parts + [value]]
@@ -100,10 +107,11 @@ def percent_ranks(
 
 
 def _rank_table(
-    df: DataFrame, value: str, descending: bool, out: str, parts: list[str], distinct_values: int
-) -> DataFrame:
+    df: DataFrame, value: str, descending: bool, out: str, parts: list[str], rows: int
+) -> tuple[DataFrame, bool]:
+    """Rank per distinct value, and whether the table is small enough to broadcast."""
     counts = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    bounds = _bucket_bounds(counts, value, distinct_values)
+    bounds, distinct_values = _bucket_bounds(counts, value, rows)
     bucket = F.lit(0) if not bounds else _bucket_expr(F.col(value).cast("double"), bounds)
     # NULL sorts below every value, so it takes bucket -1.
     counts = counts.withColumn("_bucket", F.when(F.col(value).isNull(), F.lit(-1)).otherwise(bucket))
@@ -128,4 +136,5 @@ def _rank_table(
     rank = F.when(F.col("_n") > 1, better.cast("double") / (F.col("_n") - 1).cast("double")).otherwise(F.lit(0.0))
     # Keys are renamed so that joining back to ``df`` never compares a column
     # with itself.
-    return joined.select(*[F.col(c).alias(f"_key_{c}") for c in [*parts, value]], rank.alias(out))
+    table = joined.select(*[F.col(c).alias(f"_key_{c}") for c in [*parts, value]], rank.alias(out))
+    return table, distinct_values <= SINGLE_BUCKET_VALUES
