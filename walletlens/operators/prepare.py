@@ -75,6 +75,21 @@ def scope_filter(
     return reduce(lambda a, b: a & b, parts) if parts else None
 
 
+def _scoped_labels(
+    scenarios: DataFrame,
+    category: str | None,
+    sub_categories: Sequence[str] | str | None,
+    product_filter: Column | None,
+) -> DataFrame:
+    labels = scenarios.select("scenario_id", *LABEL_COLUMNS)
+    predicate = scope_filter(category, sub_categories)
+    if product_filter is not None:
+        predicate = product_filter if predicate is None else predicate & product_filter
+    if predicate is not None:
+        labels = labels.where(predicate)
+    return broadcast_if_small(labels)
+
+
 def scope_transactions(
     exports: Iterable[DataFrame],
     scenarios: DataFrame,
@@ -93,13 +108,7 @@ def scope_transactions(
     payment columns plus ``category`` and ``sub_category`` as stored.
     """
     exports = list(exports)
-    labels = scenarios.select("scenario_id", *LABEL_COLUMNS)
-    predicate = scope_filter(category, sub_categories)
-    if product_filter is not None:
-        predicate = product_filter if predicate is None else predicate & product_filter
-    if predicate is not None:
-        labels = labels.where(predicate)
-    labels = broadcast_if_small(labels)
+    labels = _scoped_labels(scenarios, category, sub_categories, product_filter)
     if status is not None:
         exports = [e.where(F.col("status_id") == status) for e in exports]
     in_scope = stack_exports(*exports).join(labels.select("scenario_id"), "scenario_id", "left_semi")
@@ -109,3 +118,20 @@ def scope_transactions(
         .join(labels, "scenario_id", "inner")
         .select(*PAYMENT_COLUMNS, *LABEL_COLUMNS)
     )
+
+
+def scope_rows(
+    rows: DataFrame,
+    scenarios: DataFrame,
+    *,
+    category: str | None = None,
+    sub_categories: Sequence[str] | str | None = None,
+    product_filter: Column | None = None,
+    status: int | None = SUCCESS_STATUS,
+) -> DataFrame:
+    """``scope_transactions`` for rows that are already distinct (such as a
+    stored, de-duplicated payment table): filter and attach labels only."""
+    labels = _scoped_labels(scenarios, category, sub_categories, product_filter)
+    if status is not None:
+        rows = rows.where(F.col("status_id") == status)
+    return rows.select(*PAYMENT_COLUMNS).join(labels, "scenario_id", "inner").select(*PAYMENT_COLUMNS, *LABEL_COLUMNS)
