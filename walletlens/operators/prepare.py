@@ -98,6 +98,7 @@ def scope_transactions(
     sub_categories: Sequence[str] | str | None = None,
     product_filter: Column | None = None,
     status: int | None = SUCCESS_STATUS,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Distinct payment rows of a product scope, with their labels attached.
 
@@ -106,15 +107,22 @@ def scope_transactions(
     exactly, and ``product_filter`` is any further predicate on the hierarchy's
     columns.  A NULL or unknown ``scenario_id`` drops the row.  Returns the nine
     payment columns plus ``category`` and ``sub_category`` as stored.
+
+    ``deduplicate=False`` skips the whole-row ``distinct``, the widest shuffle
+    of the pipeline.  Use it only for results that exact repeats cannot
+    change: distinct counts, minima and maxima, set membership.  Row counts
+    and sums need the default.
     """
     exports = list(exports)
     labels = _scoped_labels(scenarios, category, sub_categories, product_filter)
     if status is not None:
         exports = [e.where(F.col("status_id") == status) for e in exports]
     in_scope = stack_exports(*exports).join(labels.select("scenario_id"), "scenario_id", "left_semi")
+    rows = in_scope.select(*PAYMENT_COLUMNS)
+    if deduplicate:
+        rows = rows.distinct()
     return (
-        in_scope.select(*PAYMENT_COLUMNS)
-        .distinct()
+        rows
         .join(labels, "scenario_id", "inner")
         .select(*PAYMENT_COLUMNS, *LABEL_COLUMNS)
     )

@@ -16,12 +16,16 @@ from walletlens.sources.payments import PaymentTables, load_tables
 CARD = "Telco Card"
 
 
+# Retention only depends on which customers paid when: exact repeats cannot
+# change it, so these reports skip the whole-row de-duplication.
+
+
 def card_rows_first_year(tables: PaymentTables, product: str = CARD) -> DataFrame:
-    return scope_transactions([tables.payments_2019], tables.scenarios, sub_categories=product)
+    return scope_transactions([tables.payments_2019], tables.scenarios, sub_categories=product, deduplicate=False)
 
 
 def card_rows(tables: PaymentTables, product: str = CARD) -> DataFrame:
-    return scope_transactions(tables.exports, tables.scenarios, sub_categories=product)
+    return scope_transactions(tables.exports, tables.scenarios, sub_categories=product, deduplicate=False)
 
 
 def telco_card_cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

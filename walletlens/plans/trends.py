@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.operators import timeseries as ts
-from walletlens.operators.prepare import UTILITY_PRODUCTS, scope_transactions, successful_transactions, union_transactions
+from walletlens.operators.prepare import (
+    UTILITY_PRODUCTS,
+    scope_transactions,
+    stack_exports,
+    successful_transactions,
+    union_transactions,
+)
 from walletlens.sources.payments import PaymentTables, load_tables
 
 
@@ -22,16 +28,26 @@ def billing_rows(tables: PaymentTables, category: str = "Billing") -> DataFrame:
     return scope_transactions(tables.exports, tables.scenarios, category=category)
 
 
-def utility_rows(tables: PaymentTables) -> DataFrame:
-    return scope_transactions(tables.exports, tables.scenarios, sub_categories=UTILITY_PRODUCTS)
+def utility_rows(tables: PaymentTables, deduplicate: bool = True) -> DataFrame:
+    return scope_transactions(
+        tables.exports, tables.scenarios, sub_categories=UTILITY_PRODUCTS, deduplicate=deduplicate
+    )
 
 
-def billing_utility_rows(tables: PaymentTables) -> DataFrame:
+def billing_utility_rows(tables: PaymentTables, deduplicate: bool = True) -> DataFrame:
     return scope_transactions(
-        tables.exports, tables.scenarios, category="Billing", sub_categories=UTILITY_PRODUCTS
+        tables.exports,
+        tables.scenarios,
+        category="Billing",
+        sub_categories=UTILITY_PRODUCTS,
+        deduplicate=deduplicate,
     )
 
 
+# Reports below that only count distinct customers pass deduplicate=False:
+# exact repeats of a row cannot change a set of customers.
+
+
 def labelled_successes(tables: PaymentTables) -> DataFrame:
     return scope_transactions(tables.exports, tables.scenarios)
 
@@ -124,7 +140,7 @@ def monthly_charged_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly distinct paying customers of any product, and new ones."""
     t = load_tables(spark, data_dir)
-    return ts.paying_customers(successful_transactions(*t.exports))
+    return ts.paying_customers(stack_exports(*(e.where(F.col("status_id") == 1) for e in t.exports)))
 
 
 # --- utility customers ------------------------------------------------------
@@ -132,30 +148,30 @@ def monthly_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utility_customer_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly utility customers indexed to the first month present."""
-    return ts.index_to_base(ts.monthly_customers(utility_rows(load_tables(spark, data_dir))))
+    return ts.index_to_base(ts.monthly_customers(utility_rows(load_tables(spark, data_dir), deduplicate=False)))
 
 
 def utility_customer_index_fixed_base(
     spark: SparkSession, data_dir: str, base_year: int = 2019, base_month: int = 1
 ) -> DataFrame:
     """Monthly utility customers indexed to a chosen base month."""
-    monthly = ts.monthly_customers(utility_rows(load_tables(spark, data_dir)))
+    monthly = ts.monthly_customers(utility_rows(load_tables(spark, data_dir), deduplicate=False))
     return ts.index_to_base(monthly, base=(base_year, base_month))
 
 
 def utility_weekly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct utility customers per year and reporting week."""
-    return ts.weekly_customers(utility_rows(load_tables(spark, data_dir)))
+    return ts.weekly_customers(utility_rows(load_tables(spark, data_dir), deduplicate=False))
 
 
 def utility_weekly_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly utility customers with their year-to-date running sum."""
-    return ts.running_total(ts.weekly_customers(utility_rows(load_tables(spark, data_dir))))
+    return ts.running_total(ts.weekly_customers(utility_rows(load_tables(spark, data_dir), deduplicate=False)))
 
 
 def utility_ytd_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly utility customers with the true year-to-date distinct count."""
-    return ts.year_to_date_customers(utility_rows(load_tables(spark, data_dir)))
+    return ts.year_to_date_customers(utility_rows(load_tables(spark, data_dir), deduplicate=False))
 
 
 def utility_annual_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,18 +181,18 @@ def utility_annual_paying_customers(spark: SparkSession, data_dir: str) -> DataF
 
 def billing_utility_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly Billing-utility customers with a truncated 4-observed-week mean."""
-    weekly = ts.weekly_customers(billing_utility_rows(load_tables(spark, data_dir)))
+    weekly = ts.weekly_customers(billing_utility_rows(load_tables(spark, data_dir), deduplicate=False))
     return ts.moving_average(weekly)
 
 
 def moving_average_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly Billing-utility customers against their moving average."""
-    weekly = ts.weekly_customers(billing_utility_rows(load_tables(spark, data_dir)))
+    weekly = ts.weekly_customers(billing_utility_rows(load_tables(spark, data_dir), deduplicate=False))
     return ts.deviation_from_average(ts.moving_average(weekly))
 
 
 def weekly_customers_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly Billing-utility customers with empty weeks as 0 and a truncated
     mean over four calendar weeks."""
-    weekly = ts.weekly_customers(billing_utility_rows(load_tables(spark, data_dir)))
+    weekly = ts.weekly_customers(billing_utility_rows(load_tables(spark, data_dir), deduplicate=False))
     return ts.moving_average(ts.fill_weeks(weekly))
