@@ -55,5 +55,8 @@ def test_batch_reports_run_no_python(spark, small):
 
 
 def test_distinct_customer_reports_skip_the_whole_row_distinct(spark, small):
-    plan = trends.utility_weekly_customers(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert "merchant_ref" not in plan
+    plan = _plan(trends.utility_weekly_customers(spark, small))
+    schemas = [part.split("]")[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert schemas and all("merchant_ref" not in s for s in schemas)
+    deduplicated = _plan(trends.monthly_billing_trend(spark, small))
+    assert any("merchant_ref" in part for part in deduplicated.split("ReadSchema: ")[1:])

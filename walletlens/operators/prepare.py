@@ -29,15 +29,23 @@ UTILITY_PRODUCTS = ("Electricity", "Internet", "Water")
 LABEL_COLUMNS = ("category", "sub_category")
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the planner falls back to a shuffled join.
+    unmarked, so the planner falls back to a shuffled join.  The outcome is
+    remembered per application and plan (``semanticHash``), so reports that
+    share a dimension check it once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def stack_exports(*exports: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.operators.prepare import broadcast_if_small
 from walletlens.operators.rfm import RANK_SPECS, TIER_CUTS, segment_of
 
 # Estimates up to this value are replaced by exact counts.  It is far above
@@ -34,11 +33,13 @@ def approx_distinct(
     """Estimated distinct non-null ``value`` per group of the ``keys`` columns.
 
     Groups estimated at ``exact_below`` or fewer are recounted exactly; only
-    their rows take part in that second, small aggregation.
+    their rows take part in that second, small aggregation.  The planner
+    picks the semi-join strategy: adaptive execution broadcasts the list of
+    small groups when it turns out small, without a separate size check.
     """
     keys = list(keys)
     estimate = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_estimate"))
-    small = broadcast_if_small(estimate.where(F.col("_estimate") <= exact_below).select(*keys))
+    small = estimate.where(F.col("_estimate") <= exact_below).select(*keys)
     exact = (
         rows.select(*keys, value)
         .join(small, keys, "left_semi")
