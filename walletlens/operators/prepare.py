@@ -125,12 +125,13 @@ def scope_transactions(
     labels = _scoped_labels(scenarios, category, sub_categories, product_filter)
     if status is not None:
         exports = [e.where(F.col("status_id") == status) for e in exports]
-    in_scope = stack_exports(*exports).join(labels.select("scenario_id"), "scenario_id", "left_semi")
-    rows = in_scope.select(*PAYMENT_COLUMNS)
-    if deduplicate:
-        rows = rows.distinct()
+    stacked = stack_exports(*exports)
+    if not deduplicate:
+        return stacked.join(labels, "scenario_id", "inner").select(*PAYMENT_COLUMNS, *LABEL_COLUMNS)
+    in_scope = stacked.join(labels.select("scenario_id"), "scenario_id", "left_semi")
     return (
-        rows
+        in_scope.select(*PAYMENT_COLUMNS)
+        .distinct()
         .join(labels, "scenario_id", "inner")
         .select(*PAYMENT_COLUMNS, *LABEL_COLUMNS)
     )

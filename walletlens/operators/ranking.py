@@ -112,27 +112,36 @@ def _rank_table(
     """Rank per distinct value, and whether the table is small enough to broadcast."""
     counts = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_cnt"))
     bounds, distinct_values = _bucket_bounds(counts, value, rows)
-    bucket = F.lit(0) if not bounds else _bucket_expr(F.col(value).cast("double"), bounds)
-    # NULL sorts below every value, so it takes bucket -1.
-    counts = counts.withColumn("_bucket", F.when(F.col(value).isNull(), F.lit(-1)).otherwise(bucket))
-
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    before = Window.partitionBy(*parts, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    within = counts.withColumn("_within", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-
-    # One row per (partition, bucket): bounded by the bucket count.
-    totals = counts.groupBy(*parts, "_bucket").agg(F.sum("_cnt").alias("_total"))
-    earlier = Window.partitionBy(*parts).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*parts)
-    offsets = totals.select(
-        *parts,
-        "_bucket",
-        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_total").over(whole).alias("_n"),
-    )
-    joined = within.join(F.broadcast(offsets), [*parts, "_bucket"])
-    better = F.col("_offset") + F.col("_within")
+    if not bounds:
+        # At most SINGLE_BUCKET_VALUES distinct values: one window over them.
+        before = Window.partitionBy(*parts).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        joined = counts.select(
+            *parts,
+            value,
+            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_better"),
+            F.sum("_cnt").over(Window.partitionBy(*parts)).alias("_n"),
+        )
+    else:
+        # NULL sorts below every value, so it takes bucket -1.
+        bucket = _bucket_expr(F.col(value).cast("double"), bounds)
+        counts = counts.withColumn("_bucket", F.when(F.col(value).isNull(), F.lit(-1)).otherwise(bucket))
+        bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+        before = Window.partitionBy(*parts, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        within = counts.withColumn("_within", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+        # One row per (partition, bucket): bounded by the bucket count.
+        totals = counts.groupBy(*parts, "_bucket").agg(F.sum("_cnt").alias("_total"))
+        earlier = Window.partitionBy(*parts).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            *parts,
+            "_bucket",
+            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
+            F.sum("_total").over(Window.partitionBy(*parts)).alias("_n"),
+        )
+        joined = within.join(F.broadcast(offsets), [*parts, "_bucket"]).withColumn(
+            "_better", F.col("_offset") + F.col("_within")
+        )
+    better = F.col("_better")
     rank = F.when(F.col("_n") > 1, better.cast("double") / (F.col("_n") - 1).cast("double")).otherwise(F.lit(0.0))
     # Keys are renamed so that joining back to ``df`` never compares a column
     # with itself.
