@@ -99,27 +99,47 @@ def quality_counts(
     exports: Mapping[str, DataFrame], scenarios: DataFrame, statuses: DataFrame, years: Mapping[str, int]
 ) -> DataFrame:
     """Per export: raw rows, repeats, missing keys, orphan and unknown codes,
-    odd amounts, ids in several distinct rows, rows of another year."""
+    odd amounts, ids in several distinct rows, rows of another year.
+
+    One shuffle: raw rows are grouped into distinct rows carrying their number
+    of copies (combined map-side), and every count is a weighted sum over
+    those; re-delivered ids are counted from the same distinct rows.
+    """
     known_scenarios = broadcast_if_small(scenarios.select(F.col("scenario_id").alias("_known_scenario")).distinct())
     known_statuses = broadcast_if_small(statuses.select(F.col("status_id").alias("_known_status")).distinct())
-    raw = (
+    year_of = F.lit(None).cast("int")
+    for name, year in years.items():
+        year_of = F.when(F.col("source_table") == F.lit(name), F.lit(year)).otherwise(year_of)
+    flagged = (
         tagged_exports(exports)
         .join(known_scenarios, F.col("scenario_id") == F.col("_known_scenario"), "left")
         .join(known_statuses, F.col("status_id") == F.col("_known_status"), "left")
+        .withColumns(
+            {
+                "_orphan": F.col("scenario_id").isNotNull() & F.col("_known_scenario").isNull(),
+                "_unknown": F.col("status_id").isNotNull() & F.col("_known_status").isNull(),
+                "_wrong_year": F.year("transaction_time") != year_of,
+            }
+        )
     )
-    year_of = F.lit(None).cast("int")
-    for name, year in years.items():
-        year_of = F.when(F.col("source_table") == F.lit(name), F.lit(year)).otherwise(year_of)
-    row_level = raw.groupBy("source_table").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in (*REQUIRED_KEYS, "charged_amount")],
-        F.count(F.when(F.col("scenario_id").isNotNull() & F.col("_known_scenario").isNull(), 1)).alias("orphan_scenario_rows"),
-        F.count(F.when(F.col("status_id").isNotNull() & F.col("_known_status").isNull(), 1)).alias("unknown_status_rows"),
-        F.count(F.when(F.col("charged_amount") <= 0, 1)).alias("nonpositive_amount_rows"),
-        F.count(F.when(F.year("transaction_time") != year_of, 1)).alias("wrong_year_rows"),
+    # The flags are functions of the row, so grouping by them keeps one row
+    # per distinct whole row.
+    distinct_rows = flagged.groupBy("source_table", *PAYMENT_COLUMNS, "_orphan", "_unknown", "_wrong_year").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+
+    def copies_where(cond):
+        return F.sum(F.when(cond, F.col("_copies")).otherwise(0)).cast("long")
+
+    per_table = distinct_rows.groupBy("source_table").agg(
+        F.sum("_copies").cast("long").alias("total_rows"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("repeat_rows"),
+        *[copies_where(F.col(c).isNull()).alias(f"null_{c}") for c in (*REQUIRED_KEYS, "charged_amount")],
+        copies_where(F.col("_orphan")).alias("orphan_scenario_rows"),
+        copies_where(F.col("_unknown")).alias("unknown_status_rows"),
+        copies_where(F.col("charged_amount") <= 0).alias("nonpositive_amount_rows"),
+        copies_where(F.col("_wrong_year")).alias("wrong_year_rows"),
     )
-    distinct_rows = tagged_exports(exports).distinct()
-    distinct_level = distinct_rows.groupBy("source_table").agg(F.count(F.lit(1)).alias("_distinct_rows"))
     repeated = (
         distinct_rows.where(F.col("transaction_id").isNotNull())
         .groupBy("source_table", "transaction_id")
@@ -128,20 +148,16 @@ def quality_counts(
         .groupBy("source_table")
         .agg(F.count(F.lit(1)).alias("repeated_ids"))
     )
-    return (
-        row_level.join(distinct_level, "source_table", "left")
-        .join(repeated, "source_table", "left")
-        .select(
-            "source_table",
-            "total_rows",
-            (F.col("total_rows") - F.col("_distinct_rows")).alias("repeat_rows"),
-            *[f"null_{c}" for c in (*REQUIRED_KEYS, "charged_amount")],
-            "orphan_scenario_rows",
-            "unknown_status_rows",
-            "nonpositive_amount_rows",
-            F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
-            "wrong_year_rows",
-        )
+    return per_table.join(repeated, "source_table", "left").select(
+        "source_table",
+        "total_rows",
+        "repeat_rows",
+        *[f"null_{c}" for c in (*REQUIRED_KEYS, "charged_amount")],
+        "orphan_scenario_rows",
+        "unknown_status_rows",
+        "nonpositive_amount_rows",
+        F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
+        "wrong_year_rows",
     )
 
 
