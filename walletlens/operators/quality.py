@@ -312,3 +312,22 @@ def label_anomalies(scenarios: DataFrame, columns: tuple[str, ...] = ("category"
         ]
     issues = F.concat_ws(",", F.array_compact(F.array(*issue_cols)))
     return out.select("scenario_id", *columns, issues.alias("issues")).where(F.col("issues") != "")
+
+
+def platform_label() -> Column:
+    """Client platform with case and surrounding blanks removed; 'unknown' when missing."""
+    cleaned = F.lower(F.regexp_replace(F.col("platform"), _WS, ""))
+    return F.when(cleaned.isNull() | (cleaned == ""), F.lit("unknown")).otherwise(cleaned)
+
+
+def platform_mix(rows: DataFrame, success: int = 1) -> DataFrame:
+    """Per month and cleaned platform: attempts, successes and customers."""
+    return rows.groupBy(
+        F.year("transaction_time").cast("int").alias("year"),
+        F.month("transaction_time").cast("int").alias("month"),
+        platform_label().alias("platform"),
+    ).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("status_id") == success, 1)).alias("successes"),
+        F.countDistinct("customer_id").alias("customers"),
+    )

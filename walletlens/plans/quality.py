@@ -81,3 +81,9 @@ def payment_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_payment_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivered version of every payment."""
     return q.latest_versions(stack_exports(*load_tables(spark, data_dir).exports))
+
+
+def platform_monthly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and app platform (case and blanks cleaned): attempts,
+    successes and distinct customers over the distinct rows."""
+    return q.platform_mix(union_transactions(*load_tables(spark, data_dir).exports))
