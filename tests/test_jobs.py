@@ -38,6 +38,17 @@ def test_merge_equals_latest_version_and_resumes(spark, odd, scratch_dir):
     assert again.count() == merged.count()
 
 
+def test_merge_with_compaction_keeps_the_latest_versions(spark, odd, scratch_dir):
+    merged = jobs.merge_payment_loads(spark, odd, output_dir=scratch_dir, compact_after=2)
+    latest = quality.latest_payment_version(spark, odd)
+    keys = ["transaction_id", "loaded_at"]
+    assert merged.count() == latest.count()
+    assert merged.select(*keys).exceptAll(latest.select(*keys)).count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/compactions").count() >= 1
+    again = jobs.merge_payment_loads(spark, odd, output_dir=scratch_dir, compact_after=2)
+    assert again.select(*keys).exceptAll(merged.select(*keys)).count() == 0
+
+
 def test_snapshots_restart_skips_completed_months(spark, small, scratch_dir):
     jobs.rfm_monthly_snapshots(spark, small, last=dt.date(2019, 6, 30), output_dir=scratch_dir)
     stored = spark.read.parquet(scratch_dir)

@@ -190,7 +190,11 @@ def _batch_range(key: str, unit: str):
 
 
 def merge_payment_loads(
-    spark: SparkSession, data_dir: str, batch_unit: str = "month", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batch_unit: str = "month",
+    output_dir: str | None = None,
+    compact_after: int = 12,
 ) -> DataFrame:
     """Upsert deliveries, in load order and one load period at a time, into a
     current-state table keyed by ``transaction_id``.
@@ -201,6 +205,14 @@ def merge_payment_loads(
     resumes after the last committed batch.  The current state is the latest
     version per id over the committed batches: merge-on-read, so a batch
     never rewrites data of other batches.
+
+    Once ``compact_after`` committed batches have piled up past the last
+    compacted state, the current state is written once more as a compacted
+    base (``compacted/through=<batch>``) and recorded in a compaction log.
+    Reads then take that base plus the few batches committed after it, so
+    the cost of a read stays bounded however long the table has been
+    loading.  Batches older than the base are no longer read; removing them
+    is left to the table's retention policy.
     """
     base = output_dir or job_dir(spark, data_dir, "merge_payment_loads")
     target, log = f"{base}/target", f"{base}/commits"
@@ -208,17 +220,67 @@ def merge_payment_loads(
     deliveries = stack_exports(*t.exports).where(F.col("transaction_id").isNotNull())
     # One key per load period: bounded by the calendar, not by the data.
     keys = sorted(r["batch"] for r in deliveries.select(_batch_key(batch_unit).alias("batch")).distinct().collect())
-    committed_log = _read_or_none(spark, log)
-    last = None
-    if committed_log is not None:
-        last = committed_log.agg(F.max("batch")).first()[0]
+    last = _last_logged(spark, log, "batch")
     for key in keys:
         if last is not None and key <= last:
             continue
         batch = latest_versions(deliveries.where(_batch_range(key, batch_unit))).withColumn("batch", F.lit(key))
         _overwrite_partitions(batch, target, "batch")
         spark.createDataFrame([(key, dt.datetime.now())], "batch string, committed_at timestamp").write.mode("append").parquet(log)
-    committed = spark.read.parquet(log).select(F.col("batch").cast("string").alias("batch")).distinct()
-    stored = spark.read.parquet(target).withColumn("batch", F.col("batch").cast("string"))
-    stored = stored.join(F.broadcast(committed), "batch", "left_semi")
-    return latest_versions(stored.select(*PAYMENT_COLUMNS))
+        if compact_after and _batches_since_compaction(spark, base) >= compact_after:
+            _compact(spark, base, key)
+    return _current_state(spark, base)
+
+
+def _last_logged(spark: SparkSession, log: str, column: str) -> str | None:
+    entries = _read_or_none(spark, log)
+    if entries is None:
+        return None
+    return entries.agg(F.max(F.col(column).cast("string"))).first()[0]
+
+
+def _pending_batches(spark: SparkSession, base: str) -> tuple[str | None, DataFrame | None]:
+    """Key of the newest compacted base and the committed batch keys after it."""
+    through = _last_logged(spark, f"{base}/compactions", "through")
+    committed = _read_or_none(spark, f"{base}/commits")
+    if committed is None:
+        return through, None
+    keys = committed.select(F.col("batch").cast("string").alias("batch")).distinct()
+    if through is not None:
+        keys = keys.where(F.col("batch") > F.lit(through))
+    return through, keys
+
+
+def _batches_since_compaction(spark: SparkSession, base: str) -> int:
+    _, keys = _pending_batches(spark, base)
+    return 0 if keys is None else keys.count()
+
+
+def _current_state(spark: SparkSession, base: str) -> DataFrame:
+    """Latest version per id: the compacted base plus the committed batches
+    after it.  The batch keys are one row per load period, so the semi-join
+    broadcasts a calendar-sized table."""
+    through, keys = _pending_batches(spark, base)
+    parts = []
+    if through is not None:
+        parts.append(spark.read.parquet(f"{base}/compacted/through={through}").select(*PAYMENT_COLUMNS))
+    if keys is not None:
+        stored = spark.read.parquet(f"{base}/target").withColumn("batch", F.col("batch").cast("string"))
+        if through is not None:
+            stored = stored.where(F.col("batch") > F.lit(through))
+        parts.append(stored.join(F.broadcast(keys), "batch", "left_semi").select(*PAYMENT_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], PAYMENT_SCHEMA).select(*PAYMENT_COLUMNS)
+    state = parts[0]
+    for part in parts[1:]:
+        state = state.unionByName(part)
+    return latest_versions(state)
+
+
+def _compact(spark: SparkSession, base: str, through: str) -> None:
+    """Write the current state through batch ``through`` as the new base,
+    then log it; a crash before the log entry leaves the old base in use."""
+    _current_state(spark, base).write.mode("overwrite").parquet(f"{base}/compacted/through={through}")
+    spark.createDataFrame([(through, dt.datetime.now())], "through string, compacted_at timestamp").write.mode(
+        "append"
+    ).parquet(f"{base}/compactions")
