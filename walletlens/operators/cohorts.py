@@ -132,3 +132,65 @@ def customer_acquisition(tx: DataFrame) -> DataFrame:
             F.countDistinct(F.to_date("transaction_time")).alias("paying_days"),
         )
     )
+
+
+def favourite_products(tx: DataFrame, labels: tuple[str, ...] = ("category", "sub_category")) -> DataFrame:
+    """Each customer's most paid product per calendar quarter.
+
+    The favourite is the product (the ``labels`` columns, as stored) with the
+    most payments in the quarter; ties go to the smallest labels, NULL first.
+    Payments per (customer, quarter, product) reduce map-side first, so a
+    dominant account leaves one row per quarter and product.  Those rows are
+    then hash-partitioned by customer alone, so the ranking here and the
+    quarter-to-quarter pairing in ``product_switches`` run without another
+    exchange, over windows bounded by quarters times products.  Rows without
+    a customer are left out: they cannot be followed.
+    """
+    quarter_index = (F.year("transaction_time") * 4 + F.quarter("transaction_time") - 1).cast("int")
+    counts = (
+        tx.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", quarter_index.alias("quarter_index"), *labels)
+        .agg(F.count(F.lit(1)).alias("payments"))
+        .repartition("customer_id")
+    )
+    order = [F.col("payments").desc(), *[F.col(c).asc_nulls_first() for c in labels]]
+    rank = F.row_number().over(Window.partitionBy("customer_id", "quarter_index").orderBy(*order))
+    return counts.withColumn("_rank", rank).where(F.col("_rank") == 1).select("customer_id", "quarter_index", *labels)
+
+
+def product_switches(favourites: DataFrame, labels: tuple[str, ...] = ("category", "sub_category")) -> DataFrame:
+    """Customers per (favourite this quarter, favourite next quarter) pair,
+    for customers paying in both consecutive calendar quarters.
+
+    ``lead`` over each customer's quarters pairs a quarter with the customer's
+    next active one; the pair counts only when that is the following calendar
+    quarter.  The window is partitioned by customer, whose rows are bounded by
+    the number of quarters.  The result has one row per quarter and product
+    pair present.
+    """
+    by_customer = Window.partitionBy("customer_id").orderBy("quarter_index")
+    from_cols = [f"from_{c}" for c in labels]
+    to_cols = [f"to_{c}" for c in labels]
+    pairs = favourites.select(
+        "quarter_index",
+        F.lead("quarter_index").over(by_customer).alias("_next"),
+        *[F.col(c).alias(f"from_{c}") for c in labels],
+        *[F.lead(c).over(by_customer).alias(f"to_{c}") for c in labels],
+    ).where(F.col("_next") == F.col("quarter_index") + 1)
+    switched = F.lit(False)
+    for a, b in zip(from_cols, to_cols):
+        switched = switched | ~F.col(a).eqNullSafe(F.col(b))
+    return (
+        pairs.groupBy("quarter_index", *from_cols, *to_cols)
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .select(
+            F.expr("quarter_index div 4").cast("int").alias("year"),
+            (F.col("quarter_index") % 4 + 1).cast("int").alias("quarter"),
+            F.expr("(quarter_index + 1) div 4").cast("int").alias("next_year"),
+            ((F.col("quarter_index") + 1) % 4 + 1).cast("int").alias("next_quarter"),
+            *from_cols,
+            *to_cols,
+            switched.alias("switched"),
+            "customers",
+        )
+    )

@@ -291,3 +291,32 @@ def paying_customers(tx: DataFrame) -> DataFrame:
     return monthly.join(firsts, ["year", "month"], "left").select(
         "year", "month", "number_cus", F.coalesce("new_cus", F.lit(0)).cast("long").alias("new_cus")
     )
+
+
+def net_charged_trend(tx: DataFrame, by: str = "category") -> DataFrame:
+    """Monthly charged amounts per ``by`` split by the sign of the amount.
+
+    Zero and negative amounts are reversals and corrections booked as
+    successful rows; a revenue figure should net them off rather than count
+    them as sales.  One grouped aggregation with conditional sums, so it
+    reduces map-side like any other count.
+    """
+    amount = F.col("charged_amount").cast("decimal(38,0)")
+    positive, negative = F.col("charged_amount") > 0, F.col("charged_amount") < 0
+
+    def rows_where(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    def total_where(cond):
+        return F.coalesce(F.sum(F.when(cond, amount)), F.lit(0).cast("decimal(38,0)"))
+
+    return tx.groupBy(*_year_month(), F.col(by)).agg(
+        F.count("transaction_id").alias("number_trans"),
+        rows_where(positive).alias("charged_rows"),
+        total_where(positive).cast("decimal(38,0)").alias("gross_charged"),
+        rows_where(F.col("charged_amount") == 0).alias("zero_amount_rows"),
+        rows_where(negative).alias("reversal_rows"),
+        (-total_where(negative)).cast("decimal(38,0)").alias("reversed_amount"),
+        rows_where(F.col("charged_amount").isNull()).alias("missing_amount_rows"),
+        total_where(F.col("charged_amount").isNotNull()).cast("decimal(38,0)").alias("net_charged"),
+    )

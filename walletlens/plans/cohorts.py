@@ -74,3 +74,14 @@ def customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last successful payment and counts per customer and product."""
     t = load_tables(spark, data_dir)
     return co.customer_acquisition(scope_transactions(t.exports, t.scenarios))
+
+
+def customer_product_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between their favourite products (category and
+    sub-category) from one calendar quarter to the next, over both years'
+    distinct successful payments.  Customers who pay in only one of two
+    consecutive quarters do not count for that pair."""
+    t = load_tables(spark, data_dir)
+    # Favourites are chosen by payment counts, which exact repeats would inflate.
+    rows = scope_transactions(t.exports, t.scenarios)
+    return co.product_switches(co.favourite_products(rows))

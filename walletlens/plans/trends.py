@@ -137,6 +137,12 @@ def monthly_charged_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.charged_amount_trend(labelled_successes(load_tables(spark, data_dir)))
 
 
+def reversal_adjusted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly charged amount per category with zero and negative (reversal)
+    rows netted off: gross sales, reversed amount and net revenue."""
+    return ts.net_charged_trend(labelled_successes(load_tables(spark, data_dir)))
+
+
 def monthly_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly distinct paying customers of any product, and new ones."""
     t = load_tables(spark, data_dir)
