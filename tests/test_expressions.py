@@ -11,7 +11,15 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from walletlens.functions import months_crossed, percent_string, report_week, rounded_ratio, week_start
+from walletlens.functions import (
+    months_crossed,
+    percent_string,
+    quarter_start,
+    quarters_crossed,
+    report_week,
+    rounded_ratio,
+    week_start,
+)
 from walletlens.operators.rfm import SEGMENT_RULES, segment_of
 
 
@@ -65,6 +73,17 @@ def test_months_crossed_counts_calendar_boundaries(spark):
         assert row["got"] == row["expected"]
 
 
+def test_quarters_crossed_against_a_day_by_day_count(spark):
+    days = [dt.datetime(2019, 1, 1, 23, 59) + dt.timedelta(days=i) for i in range(0, 731, 13)]
+    pairs = [(a, b) for a, b in itertools.product(days, repeat=2)]
+    rows = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = rows.select("a", "b", quarters_crossed("a", "b").alias("n"), quarter_start("b").alias("start")).collect()
+    for r in got:
+        qa, qb = r["a"].year * 4 + (r["a"].month - 1) // 3, r["b"].year * 4 + (r["b"].month - 1) // 3
+        assert r["n"] == qb - qa
+        assert r["start"] == dt.date(r["b"].year, (r["b"].month - 1) // 3 * 3 + 1, 1)
+
+
 def python_percent(n: int, d: int) -> str | None:
     if d == 0:
         return None

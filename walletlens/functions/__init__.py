@@ -9,6 +9,8 @@ from walletlens.functions.calendar import (
     month_start,
     months_crossed,
     pay_date,
+    quarter_start,
+    quarters_crossed,
     report_week,
     week_start,
     weeks_crossed,
@@ -24,6 +26,8 @@ __all__ = [
     "percent_ratio",
     "percent_string",
     "period_label",
+    "quarter_start",
+    "quarters_crossed",
     "rounded_ratio",
     "report_week",
     "week_start",

@@ -43,6 +43,11 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(pay_date(ts), "month")
 
 
+def quarter_start(ts: Column | str) -> Column:
+    """First day of the calendar quarter of a timestamp, as a date."""
+    return F.trunc(pay_date(ts), "quarter")
+
+
 def week_start(ts: Column | str) -> Column:
     """Date of the latest Sunday on or before a timestamp."""
     d = pay_date(ts)
@@ -59,6 +64,12 @@ def months_crossed(start: Column | str, end: Column | str) -> Column:
     return ((F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)).cast("int")
 
 
+def quarters_crossed(start: Column | str, end: Column | str) -> Column:
+    """Calendar quarter boundaries crossed from ``start`` to ``end``."""
+    s, e = _col(start), _col(end)
+    return ((F.year(e) - F.year(s)) * 4 + F.quarter(e) - F.quarter(s)).cast("int")
+
+
 def weeks_crossed(start_week: Column | str, end_week: Column | str) -> Column:
     """Whole weeks between two week-start dates."""
     return F.floor(F.datediff(_col(end_week), _col(start_week)) / 7).cast("int")

@@ -17,12 +17,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlens.functions.calendar import month_start, months_crossed, week_start, weeks_crossed
+from walletlens.functions.calendar import (
+    month_start,
+    months_crossed,
+    quarter_start,
+    quarters_crossed,
+    week_start,
+    weeks_crossed,
+)
 from walletlens.functions.formatting import percent_string
 
 _PERIODS = {
     "month": (month_start, months_crossed),
     "week": (week_start, weeks_crossed),
+    "quarter": (quarter_start, quarters_crossed),
 }
 
 
@@ -105,7 +113,11 @@ def dated_cohort_retention(tx: DataFrame, period: str = "month") -> DataFrame:
     """Retention with cohorts keyed by the first day of their period, so that
     multi-year input keeps different years apart.  NULL customers are dropped."""
     cells = cohort_cells(tx.where(F.col("customer_id").isNotNull()), period)
-    names = {"month": ("cohort_month", "subsequent_month"), "week": ("cohort_week", "subsequent_week")}[period]
+    names = {
+        "month": ("cohort_month", "subsequent_month"),
+        "week": ("cohort_week", "subsequent_week"),
+        "quarter": ("cohort_quarter", "subsequent_quarter"),
+    }[period]
     return retained_counts(cells, *names)
 
 

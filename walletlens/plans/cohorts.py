@@ -70,6 +70,12 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.dated_cohort_retention(card_rows(load_tables(spark, data_dir)), "week")
 
 
+def quarterly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-year retention by acquisition quarter, in calendar quarters crossed
+    since each customer's first payment quarter."""
+    return co.dated_cohort_retention(card_rows(load_tables(spark, data_dir)), "quarter")
+
+
 def customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last successful payment and counts per customer and product."""
     t = load_tables(spark, data_dir)
