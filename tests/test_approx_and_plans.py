@@ -60,3 +60,30 @@ def test_distinct_customer_reports_skip_the_whole_row_distinct(spark, small):
     assert schemas and all("merchant_ref" not in s for s in schemas)
     deduplicated = _plan(trends.monthly_billing_trend(spark, small))
     assert any("merchant_ref" in part for part in deduplicated.split("ReadSchema: ")[1:])
+
+
+def test_dominant_account_join_is_split_at_run_time(spark, sf001):
+    """The cohort assignment joins each (customer, time) pair back to the
+    customer's first time; adaptive execution must split the partition of the
+    dominant account.  Thresholds are lowered so that the small tables count
+    as skewed, and broadcasting is turned off so the shuffled join is kept."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = cohorts.telco_card_cohort_assignment(spark, sf001)
+        assert len(df.collect()) > 0
+        assert "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
