@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.llm.language import language_of, reference_texts
+from walletlens.llm.line_spread import without_boilerplate
+from walletlens.llm.packing import packed_sequences
 from walletlens.llm.piece_codec import decode_pieces, encode_pieces
 from walletlens.llm.pieces import SPACE, tokenizer_bytes
 from walletlens.llm.token_counts import token_budget
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +52,22 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     encoded = _documents(spark, folder).select("doc_id", text.alias("text"), encode_pieces(text, model).alias("piece_ids"))
     same = decode_pieces(F.col("piece_ids"), model) == F.replace("text", F.lit(SPACE), F.lit(" "))
     return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", same.alias("restored"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across sources."""
+    return without_boilerplate(_documents(spark, folder)).select("doc_id", "text", "removed_lines")
+
+
+@F.pandas_udf("bigint")
+def _ids_crc32(ids: pd.Series) -> pd.Series:
+    """Checksum of token ids as unsigned little-endian 32-bit integers."""
+    return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every piece of every document in sequences of at most 1,024 tokens."""
+    pieces = packed_sequences(_documents(spark, folder), tokenizer_bytes(tokenizers, BYTE_VOCABULARY))
+    return pieces.select(
+        "doc_id", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
