@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.language import language_of, reference_texts
 from walletlens.llm.line_spread import without_boilerplate
 from walletlens.llm.packing import packed_sequences
@@ -71,3 +72,8 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     return pieces.select(
         "doc_id", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def conversation_digests(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """What the training windows of every conversation hold: a check that they lose and repeat nothing."""
+    return window_digests(training_windows(turns, tokenizer_bytes(tokenizers, BYTE_VOCABULARY)))
