@@ -9,7 +9,7 @@
    of common prefixes, and leaves subtrees that can't reach the threshold.
 
 Large sets use only the first parts: two similar sets then miss each other with a
-probability below 1e-12, as rare as a collision of the hashes themselves.
+probability below 1e-8.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def _signatures(hashes: np.ndarray, percent: int) -> list[np.ndarray | int]:
         content = np.zeros(used, dtype=np.uint64)
         if len(kept):
             content[filled.astype(np.int64)] = mixed(np.add.reduceat(mixed(hashes[kept]), begin)) | np.uint64(1)
-        spare = (differ if used == parts else PARTS // 8) - (used - len(filled))
+        spare = (differ if used == parts else PARTS // 4) - (used - len(filled))
         # Empty parts may be all that two small sets have in common.
         wanted = filled.astype(np.int64) if spare >= 0 else np.arange(used)
         values = mixed(content[wanted] + np.uint64(group << 20) + wanted.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -92,22 +92,29 @@ def _described(text: Column, words: int, percent: int) -> Column:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) that connect all classes which have a signature in common, b with the smallest.
+    """Pairs (a, b) that connect all classes which may be similar.
 
-    Many texts may share a passage and so a few signatures. A class takes part in
-    its common signatures only if they are so many that a similar set might share
-    no other. Similar sets decide alike, so none is lost.
+    Similar sets have more than ``spare`` signatures in common, so pairs with fewer
+    are left out. Many texts may share a passage and so a few signatures: such
+    common ones form no pairs. Only classes with more than ``spare`` of them, which a
+    similar set might share alone, are each linked with the smallest such class.
+    Similar sets decide alike, so none is lost.
     """
     sides = [F.struct(F.col(f"{c}_spare").alias("spare"), F.col(c).alias("values")) for c in ("near", "far")]
     signed = classes.select("node", F.explode(F.array(*sides)).alias("side"))
     signed = signed.select("node", "side.spare", F.explode("side.values").alias("signature"))
-    first = signed.groupBy("signature").agg(F.min("node").alias("first"), F.count("*").alias("classes")).where("classes > 1")
-    shared = written(signed.join(first, "signature").select("signature", "node", "spare", "first", (F.col("classes") > COMMON).alias("is_common")))
-    # The spare of both sides differs in general; where it doesn't, they count together, which only keeps more.
-    many = shared.where("is_common").groupBy("node", "spare").count().where("count > spare").select("node", "spare")
-    common = shared.where("is_common").join(many, ["node", "spare"], "left_semi")
-    again = common.join(common.groupBy("signature").agg(F.min("node").alias("lowest")), "signature").select(F.col("lowest").alias("a"), F.col("node").alias("b"))
-    return shared.where("not is_common").select(F.col("first").alias("a"), F.col("node").alias("b")).union(again).where("a < b").distinct()
+    met = signed.groupBy("signature").agg(F.count("*").alias("classes")).where("classes > 1")
+    shared = written(signed.join(met, "signature").select("signature", "node", "spare", (F.col("classes") > COMMON).alias("is_common")))
+    # The spares of both sides may be equal; they count together then, which only keeps more.
+    commons = shared.where("is_common").groupBy("node", "spare").agg(F.count("*").alias("commons"))
+    rare = shared.where("not is_common").join(commons, ["node", "spare"], "left")
+    rare = rare.select("signature", "node", (F.col("spare") + 1 - F.coalesce("commons", F.lit(0))).alias("need"))
+    other = rare.select("signature", F.col("node").alias("b"), F.col("need").alias("need_b"))
+    pairs = rare.join(other, "signature").where("node < b").groupBy(F.col("node").alias("a"), "b")
+    pairs = pairs.agg(F.count("*").alias("met"), F.greatest(F.min("need"), F.min("need_b")).alias("need")).where("met >= need").select("a", "b")
+    common = shared.where("is_common").join(commons.where("commons > spare"), ["node", "spare"], "left_semi")
+    lowest = common.groupBy("signature").agg(F.min("node").alias("a"))
+    return pairs.union(common.join(lowest, "signature").where("a < node").select("a", "node")).distinct()
 
 
 def tree_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:

@@ -7,13 +7,16 @@ import zlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.language import language_of, reference_texts
 from walletlens.llm.line_spread import without_boilerplate
+from walletlens.llm.near_duplicates import near_duplicate_groups
 from walletlens.llm.packing import packed_sequences
 from walletlens.llm.piece_codec import decode_pieces, encode_pieces
 from walletlens.llm.pieces import SPACE, tokenizer_bytes
+from walletlens.llm.quality import fit_quality, quality_score
 from walletlens.llm.token_counts import token_budget
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -60,7 +63,7 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     return without_boilerplate(_documents(spark, folder)).select("doc_id", "text", "removed_lines")
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(T.LongType())
 def _ids_crc32(ids: pd.Series) -> pd.Series:
     """Checksum of token ids as unsigned little-endian 32-bit integers."""
     return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
@@ -77,3 +80,15 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 def conversation_digests(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """What the training windows of every conversation hold: a check that they lose and repeat nothing."""
     return window_digests(training_windows(turns, tokenizer_bytes(tokenizers, BYTE_VOCABULARY)))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is well written, and whether to keep it."""
+    docs = _documents(spark, folder)
+    scored = docs.select("doc_id", quality_score(F.col("text"), fit_quality(docs)).alias("quality"))
+    return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("keep"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word runs are at least 85% the same."""
+    return near_duplicate_groups(_documents(spark, folder), words=4, percent=85)
