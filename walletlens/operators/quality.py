@@ -187,7 +187,9 @@ def unknown_statuses(stacked: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def delay_micros() -> Column:
     """Wall-clock microseconds from payment to load, independent of any time zone."""
-    return F.timestamp_diff("MICROSECOND", F.col("transaction_time"), F.col("loaded_at"))
+    gap = F.col("loaded_at") - F.col("transaction_time")
+    seconds = F.extract(F.lit("DAY"), gap) * 86_400 + F.extract(F.lit("HOUR"), gap) * 3600 + F.extract(F.lit("MINUTE"), gap) * 60
+    return ((seconds + F.extract(F.lit("SECOND"), gap)) * MICROS_PER_SECOND).cast("long")
 
 
 def late_arrivals(rows: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ payment deliveries, and the standard report run.
 Every job is idempotent: rerunning it over the same inputs replaces what it
 wrote before (whole folders, or single partitions with dynamic partition
 overwrite) and never appends duplicates.  Output folders default to
-``<output root>/walletlens/<input folder name>/<job>``; see
+``<output root>/walletlens/<input folder name and hash>/<job>``; see
 ``walletlens.sources.storage`` for the root.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,9 @@ from walletlens.sources.storage import materialize, output_root
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Default output folder of ``job`` for the tables in ``data_dir``."""
-    tag = os.path.basename(data_dir.rstrip("/")) or "warehouse"
+    """Default output folder of ``job`` for the tables in ``data_dir``: other paths have other folders."""
+    path = data_dir.rstrip("/")
+    tag = f"{os.path.basename(path) or 'warehouse'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     return f"{output_root(spark)}/walletlens/{tag}/{job}"
 
 
@@ -42,6 +45,11 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
+def _checksum(*columns: str):
+    """Order-independent checksum of the rows of an aggregation."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -69,7 +77,8 @@ def build_payment_table(spark: SparkSession, data_dir: str, output_dir: str | No
     transaction year and month; rows missing a required key go to quarantine.
 
     Validity is a property of the row, so the key filter runs before the
-    whole-row ``distinct`` and each output shuffles only its own rows.
+    whole-row ``distinct`` and each output shuffles only its own rows. The whole
+    table is replaced, and each month has as many files as its size asks for.
     """
     out = output_dir or job_dir(spark, data_dir, "payments")
     t = load_tables(spark, data_dir)
@@ -84,7 +93,8 @@ def build_payment_table(spark: SparkSession, data_dir: str, output_dir: str | No
             }
         )
     )
-    _overwrite_partitions(valid, out, "txn_year", "txn_month")
+    balanced = valid.hint("rebalance", "txn_year", "txn_month")
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("txn_year", "txn_month").parquet(out)
     write_quarantine(spark, data_dir, f"{out}_quarantine")
     return spark.read.schema(PAYMENT_SCHEMA).parquet(out).select(*PAYMENT_COLUMNS, "txn_year", "txn_month")
 
@@ -137,11 +147,20 @@ def rfm_monthly_snapshots(
     """RFM score and segment of every customer at each month end.
 
     Each group of ``snapshots_per_job`` month ends is written as its own
-    ``as_of`` partitions, so a restart skips the snapshots already stored.
+    ``as_of`` partitions, so a restart skips the snapshots already stored for the
+    same payments; other payments have an ``input`` partition of their own.
     Payments are first reduced to one row per customer and day and kept in
     the checkpoint folder; every group reads that instead of the exports.
     """
-    out = output_dir or job_dir(spark, data_dir, "rfm_monthly_snapshots")
+    daily = materialize(
+        card_successes(load_tables(spark, data_dir))
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.to_date("transaction_time").alias("_day"))
+        .agg(F.sum(F.col("charged_amount").cast("decimal(20,1)")).alias("charged_amount"))
+        .select("customer_id", F.col("_day").cast("timestamp_ntz").alias("transaction_time"), "charged_amount")
+    )
+    rows, checksum = daily.agg(F.count("*"), _checksum(*daily.columns)).first()
+    out = f"{output_dir or job_dir(spark, data_dir, 'rfm_monthly_snapshots')}/input={rows}_{checksum}"
     wanted = rfm.month_ends(first, last)
     stored = _read_or_none(spark, out)
     done = set()
@@ -149,19 +168,12 @@ def rfm_monthly_snapshots(
         done = {r["as_of"] for r in stored.select(F.col("as_of").cast("date").alias("as_of")).distinct().collect()}
     pending = [d for d in wanted if d not in done]
     if pending:
-        daily = materialize(
-            card_successes(load_tables(spark, data_dir))
-            .where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", F.to_date("transaction_time").alias("_day"))
-            .agg(F.sum(F.col("charged_amount").cast("decimal(20,1)")).alias("charged_amount"))
-            .select("customer_id", F.col("_day").cast("timestamp_ntz").alias("transaction_time"), "charged_amount")
-        )
         for start in range(0, len(pending), snapshots_per_job):
             group = pending[start : start + snapshots_per_job]
             profiles = snapshot_profiles(daily, group).select(
                 "as_of", "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment"
             )
-            _overwrite_partitions(profiles, out, "as_of")
+            _overwrite_partitions(profiles.hint("rebalance", "as_of"), out, "as_of")
     result = spark.read.parquet(out).where(F.col("as_of").isin(wanted))
     return result.select(
         F.col("as_of").cast("date").alias("as_of"), "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment"
@@ -201,14 +213,16 @@ def merge_payment_loads(
 
     Each batch stores the latest version of each id it delivers in its own
     ``batch`` partition (a rerun of a batch overwrites just that partition),
-    then appends the batch key to a commit log.  A restart reads the log and
-    resumes after the last committed batch.  The current state is the latest
+    then appends the batch key and a checksum of its deliveries to a commit
+    log.  A restart merges every load period whose deliveries aren't those last
+    committed, so deliveries that land late in an old period are merged too.
+    The current state is the latest
     version per id over the committed batches: merge-on-read, so a batch
     never rewrites data of other batches.
 
     Once ``compact_after`` committed batches have piled up past the last
     compacted state, the current state is written once more as a compacted
-    base (``compacted/through=<batch>``) and recorded in a compaction log.
+    base (``compacted/<name>``) and recorded in a compaction log.
     Reads then take that base plus the few batches committed after it, so
     the cost of a read stays bounded however long the table has been
     loading.  Batches older than the base are no longer read; removing them
@@ -218,37 +232,40 @@ def merge_payment_loads(
     target, log = f"{base}/target", f"{base}/commits"
     t = load_tables(spark, data_dir)
     deliveries = stack_exports(*t.exports).where(F.col("transaction_id").isNotNull())
-    # One key per load period: bounded by the calendar, not by the data.
-    keys = sorted(r["batch"] for r in deliveries.select(_batch_key(batch_unit).alias("batch")).distinct().collect())
-    last = _last_logged(spark, log, "batch")
-    for key in keys:
-        if last is not None and key <= last:
+    # One row per load period: bounded by the calendar, not by the data.
+    periods = deliveries.groupBy(_batch_key(batch_unit).alias("batch")).agg(_checksum(*PAYMENT_COLUMNS).alias("checksum"))
+    committed = _committed(spark, log)
+    for key, checksum in sorted((r["batch"], r["checksum"]) for r in periods.collect()):
+        if committed.get(key) == checksum:
             continue
         batch = latest_versions(deliveries.where(_batch_range(key, batch_unit))).withColumn("batch", F.lit(key))
         _overwrite_partitions(batch, target, "batch")
-        spark.createDataFrame([(key, dt.datetime.now())], "batch string, committed_at timestamp").write.mode("append").parquet(log)
+        entry = spark.createDataFrame([(key, checksum, dt.datetime.now())], "batch string, checksum string, committed_at timestamp")
+        entry.write.mode("append").parquet(log)
         if compact_after and _batches_since_compaction(spark, base) >= compact_after:
-            _compact(spark, base, key)
+            _compact(spark, base)
     return _current_state(spark, base)
 
 
-def _last_logged(spark: SparkSession, log: str, column: str) -> str | None:
+def _committed(spark: SparkSession, log: str) -> dict[str, str]:
+    """Checksum of each load period as last committed."""
     entries = _read_or_none(spark, log)
     if entries is None:
-        return None
-    return entries.agg(F.max(F.col(column).cast("string"))).first()[0]
+        return {}
+    newest = entries.groupBy("batch").agg(F.max_by("checksum", "committed_at").alias("checksum"))
+    return {r["batch"]: r["checksum"] for r in newest.collect()}
 
 
 def _pending_batches(spark: SparkSession, base: str) -> tuple[str | None, DataFrame | None]:
-    """Key of the newest compacted base and the committed batch keys after it."""
-    through = _last_logged(spark, f"{base}/compactions", "through")
+    """Name of the newest compacted base and the keys of batches committed since."""
+    compactions = _read_or_none(spark, f"{base}/compactions")
+    name, since = compactions.agg(F.max_by("name", "compacted_at"), F.max("compacted_at")).first() if compactions is not None else (None, None)
     committed = _read_or_none(spark, f"{base}/commits")
     if committed is None:
-        return through, None
-    keys = committed.select(F.col("batch").cast("string").alias("batch")).distinct()
-    if through is not None:
-        keys = keys.where(F.col("batch") > F.lit(through))
-    return through, keys
+        return name, None
+    if since is not None:
+        committed = committed.where(F.col("committed_at") > F.lit(since))
+    return name, committed.select("batch").distinct()
 
 
 def _batches_since_compaction(spark: SparkSession, base: str) -> int:
@@ -260,14 +277,12 @@ def _current_state(spark: SparkSession, base: str) -> DataFrame:
     """Latest version per id: the compacted base plus the committed batches
     after it.  The batch keys are one row per load period, so the semi-join
     broadcasts a calendar-sized table."""
-    through, keys = _pending_batches(spark, base)
+    name, keys = _pending_batches(spark, base)
     parts = []
-    if through is not None:
-        parts.append(spark.read.parquet(f"{base}/compacted/through={through}").select(*PAYMENT_COLUMNS))
+    if name is not None:
+        parts.append(spark.read.parquet(f"{base}/compacted/{name}").select(*PAYMENT_COLUMNS))
     if keys is not None:
         stored = spark.read.parquet(f"{base}/target").withColumn("batch", F.col("batch").cast("string"))
-        if through is not None:
-            stored = stored.where(F.col("batch") > F.lit(through))
         parts.append(stored.join(F.broadcast(keys), "batch", "left_semi").select(*PAYMENT_COLUMNS))
     if not parts:
         return spark.createDataFrame([], PAYMENT_SCHEMA).select(*PAYMENT_COLUMNS)
@@ -277,10 +292,10 @@ def _current_state(spark: SparkSession, base: str) -> DataFrame:
     return latest_versions(state)
 
 
-def _compact(spark: SparkSession, base: str, through: str) -> None:
-    """Write the current state through batch ``through`` as the new base,
-    then log it; a crash before the log entry leaves the old base in use."""
-    _current_state(spark, base).write.mode("overwrite").parquet(f"{base}/compacted/through={through}")
-    spark.createDataFrame([(through, dt.datetime.now())], "through string, compacted_at timestamp").write.mode(
-        "append"
-    ).parquet(f"{base}/compactions")
+def _compact(spark: SparkSession, base: str) -> None:
+    """Write the current state as the new base, then log it; a crash before
+    the log entry leaves the old base in use."""
+    name = uuid4().hex
+    _current_state(spark, base).write.parquet(f"{base}/compacted/{name}")
+    entry = spark.createDataFrame([(name, dt.datetime.now())], "name string, compacted_at timestamp")
+    entry.write.mode("append").parquet(f"{base}/compactions")

@@ -70,7 +70,7 @@ def analysis_report_run(spark: SparkSession, data_dir: str, output_dir: str | No
     base = output_dir or job_dir(spark, data_dir, "analysis_report_run")
     t = load_tables(spark, data_dir)
     shared_path = f"{base}/_shared_payments"
-    rows_with_sources({name: t.export(name) for name in EXPORT_YEARS}).write.mode("overwrite").parquet(shared_path)
+    rows_with_sources({name: t.export(name).where("status_id = 1") for name in EXPORT_YEARS}).write.mode("overwrite").parquet(shared_path)
     shared = spark.read.parquet(shared_path)
     builders = standard_reports(shared, t.scenarios)
     for name in STANDARD_REPORTS:
