@@ -19,6 +19,7 @@ from walletlens.llm.fingerprints import likeness, text_fingerprints
 from walletlens.llm.language import language_of, reference_texts
 from walletlens.llm.line_spread import without_boilerplate
 from walletlens.llm.near_duplicates import near_duplicate_groups, tree_links
+from walletlens.llm.neighbour_graph import nearest_vectors, neighbour_index
 from walletlens.llm.packing import packed_sequences
 from walletlens.llm.piece_codec import decode_pieces, encode_pieces
 from walletlens.llm.pieces import tokenizer_bytes
@@ -152,3 +153,25 @@ def test_chat_windows_lose_and_repeat_nothing(spark):
     assert found[1]["n_turns"] == 60 and found[None]["n_turns"] == 1
     assert found[1]["loss_chars"] == sum(len(r[3]) for r in rows if r[2] == "assistant")
     assert windows.where("conv_id = 1").count() > 3
+
+
+def test_neighbours_equal_comparing_all(spark):
+    rng = np.random.default_rng(4)
+    made = rng.normal(size=(2500, 12)) * rng.uniform(0.5, 2, (2500, 1))
+    made[100:160] = made[7]
+    rows = [(i, v.tolist(), "clash") for i, v in enumerate(made)]
+    rows += [rows[3], (9000, None, ""), (9001, [0.0] * 12, ""), (9002, [float("nan")] * 12, ""), (9003, [None] * 12, ""), (9004, [1.0], ""), (None, rows[0][1], "")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, block string")
+    found = {}
+    for r in nearest_vectors(neighbour_index(table), table.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert set(found) == set(range(0, 2500, 20))
+    hits = 0
+    for q, near in found.items():
+        scores = made @ made[q]
+        true = [i for i in np.lexsort((np.arange(2500), -scores.round(9))) if i != q][:20]
+        assert len(near) == 20 and np.allclose([s for _, s in near], scores[[i for i, _ in near]])
+        hits += len({i for i, _ in near} & set(true))
+    assert hits >= 0.95 * 20 * len(found)
+    few = nearest_vectors(neighbour_index(table.where("vec_id < 3")), table.where("vec_id = 0")).collect()
+    assert {r["vec_id"] for r in few} == {1, 2} and neighbour_index(table.where("false")) is None

@@ -13,6 +13,7 @@ from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.language import language_of, reference_texts
 from walletlens.llm.line_spread import without_boilerplate
 from walletlens.llm.near_duplicates import near_duplicate_groups
+from walletlens.llm.neighbour_graph import nearest_vectors, neighbour_index
 from walletlens.llm.packing import packed_sequences
 from walletlens.llm.piece_codec import decode_pieces, encode_pieces
 from walletlens.llm.pieces import SPACE, tokenizer_bytes
@@ -92,3 +93,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word runs are at least 85% the same."""
     return near_duplicate_groups(_documents(spark, folder), words=4, percent=85)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    index = neighbour_index(rows)
+    if index is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return nearest_vectors(index, rows.where("vec_id % 20 = 0"))
