@@ -10,8 +10,12 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """Text of ``plans/sql/<name>.sql``."""
-    return resources.files("walletlens.plans").joinpath("sql", f"{name}.sql").read_text()
+    """Text of ``plans/sql/<name>.sql``, after the definition of ``rfm_customers`` if it selects from it."""
+    folder = resources.files("walletlens.plans").joinpath("sql")
+    text = folder.joinpath(f"{name}.sql").read_text()
+    if "rfm_customers" in text:
+        return folder.joinpath("shared", "rfm_customers.sql").read_text() + text
+    return text
 
 
 def reference_sql_names() -> list[str]:

@@ -1,51 +1,7 @@
 -- Telco Card customers moving between segments from the end of 2019 to the end of 2020.
-WITH snapshots AS (SELECT DATE '2019-12-31' AS as_of UNION ALL SELECT DATE '2020-12-31'),
-kept AS (
-    SELECT e.as_of, t.*
-    FROM (SELECT * FROM payments_2019 WHERE status_id = 1 UNION SELECT * FROM payments_2020 WHERE status_id = 1) AS t
-    JOIN scenario_dim AS s ON t.scenario_id = s.scenario_id
-    JOIN snapshots AS e ON CAST(t.transaction_time AS DATE) <= e.as_of
-    WHERE s.sub_category = 'Telco Card' AND t.customer_id IS NOT NULL
-),
-metrics AS (
-    SELECT as_of, customer_id,
-           CAST(date_diff('day', CAST(max(transaction_time) AS DATE), as_of) AS INTEGER) AS recency,
-           count(DISTINCT CAST(transaction_time AS DATE)) AS frequency,
-           CAST(sum(charged_amount) AS DECIMAL(38,1)) AS monetary
-    FROM kept GROUP BY as_of, customer_id
-),
-ranks AS (
-    SELECT *,
-           CAST(percent_rank() OVER (PARTITION BY as_of ORDER BY recency ASC NULLS FIRST) AS DOUBLE) AS r_percent_rank,
-           CAST(percent_rank() OVER (PARTITION BY as_of ORDER BY frequency DESC NULLS LAST) AS DOUBLE) AS f_percent_rank,
-           CAST(percent_rank() OVER (PARTITION BY as_of ORDER BY monetary DESC NULLS LAST) AS DOUBLE) AS m_percent_rank
-    FROM metrics
-),
-tiers AS (
-    SELECT *,
-           CAST(CASE WHEN r_percent_rank > 0.75 THEN 4 WHEN r_percent_rank > 0.5 THEN 3 WHEN r_percent_rank > 0.25 THEN 2 ELSE 1 END AS INTEGER) AS r_tier,
-           CAST(CASE WHEN f_percent_rank > 0.75 THEN 4 WHEN f_percent_rank > 0.5 THEN 3 WHEN f_percent_rank > 0.25 THEN 2 ELSE 1 END AS INTEGER) AS f_tier,
-           CAST(CASE WHEN m_percent_rank > 0.75 THEN 4 WHEN m_percent_rank > 0.5 THEN 3 WHEN m_percent_rank > 0.25 THEN 2 ELSE 1 END AS INTEGER) AS m_tier
-    FROM ranks
-),
-scores AS (SELECT *, CAST(r_tier AS VARCHAR) || CAST(f_tier AS VARCHAR) || CAST(m_tier AS VARCHAR) AS rfm_score FROM tiers),
-segments AS (
-    SELECT *,
-           CASE
-               WHEN rfm_score = '111' THEN 'Best Customers'
-               WHEN regexp_full_match(rfm_score, '[3-4][3-4][1-4]') THEN 'Lost Bad Customer'
-               WHEN regexp_full_match(rfm_score, '[3-4]2[1-4]') THEN 'Lost Customers'
-               WHEN regexp_full_match(rfm_score, '21[1-4]') THEN 'Almost Lost'
-               WHEN regexp_full_match(rfm_score, '11[2-4]') THEN 'Loyal Customers'
-               WHEN regexp_full_match(rfm_score, '[1-2][1-3]1') THEN 'Big Spenders'
-               WHEN regexp_full_match(rfm_score, '[1-2]4[1-4]') THEN 'New Customers'
-               WHEN regexp_full_match(rfm_score, '[3-4]1[1-4]') THEN 'Hibernating'
-               WHEN regexp_full_match(rfm_score, '[1-2][2-3][2-4]') THEN 'Potential Loyalists'
-               ELSE 'unknown'
-           END AS segment
-    FROM scores
-)
-SELECT coalesce(b.segment, 'none') AS segment_from, a.segment AS segment_to, count(*) AS customers
-FROM (SELECT * FROM segments WHERE as_of = DATE '2020-12-31') AS a
-LEFT JOIN (SELECT * FROM segments WHERE as_of = DATE '2019-12-31') AS b ON a.customer_id = b.customer_id
-GROUP BY 1, 2
+SELECT coalesce(past.segment, 'none') AS segment_from, latest.segment AS segment_to, count(*) AS customers
+FROM rfm_customers AS latest
+LEFT JOIN rfm_customers AS past
+    ON past.customer_id = latest.customer_id AND past.population = 'month end' AND past.as_of = DATE '2019-12-31'
+WHERE latest.population = 'month end' AND latest.as_of = DATE '2020-12-31'
+GROUP BY ALL
