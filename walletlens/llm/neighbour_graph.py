@@ -2,8 +2,8 @@
 
 Vectors lie in blocks of about a thousand that are close to each other. Every
 vector knows its nearest ones so far. A round joins these lists with the lists
-of the vectors they name; the blocks that hold most of these neighbours of
-neighbours are compared with the vector next, and its list keeps the best.
+of the vectors they name; the blocks that hold neighbours of most neighbours are
+compared with the vector next, and its list keeps the best.
 Vectors whose lists no longer change drop out. A search walks the finished
 graph in the same way, from the blocks nearest to the query.
 
@@ -116,16 +116,17 @@ def _visit(visitors: DataFrame, places: DataFrame, keep: int, longest: float | N
 
 
 def _descend(
-    visitors: DataFrame, places: DataFrame, graph: DataFrame | None, keep: int, watched: int,
+    visitors: DataFrame, places: DataFrame, graph: DataFrame | None, keep: int,
     longest: float | None, blocks: int, settled: float,
 ) -> DataFrame:
     """The ``keep`` nearest vectors of every visitor (vec_id, vector, blocks).
 
     Neighbours of neighbours come from ``graph``, or from the growing lists
-    themselves. A visitor goes on while its ``watched`` nearest change, and all
-    stop once no more than the share ``settled`` of them does.
+    themselves. A visitor goes on while its list changes, and all stop once no
+    more than the share ``settled`` of the lists does. No block is seen twice,
+    so no vector is found twice.
     """
-    merged = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, keep)
+    merged = F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, keep)
     found = _visit(visitors, places, keep, longest).groupBy("vec_id").agg(merged.alias("near"))
     state = written(
         visitors.select("vec_id", F.col("blocks").alias("seen")).join(found, "vec_id").withColumn("changed", F.lit(True))
@@ -145,17 +146,17 @@ def _descend(
         both = state.select("vec_id", "near", "seen", F.lit(True).alias("old")).union(
             found.select("vec_id", "near", F.lit(None), F.lit(False))
         ).union(chosen.select("vec_id", F.array().cast(state.schema["near"].dataType), "blocks", F.lit(False)))
-        before = F.max(F.when(F.col("old"), F.slice("near", 1, watched)))
+        before = F.max(F.when(F.col("old"), F.col("near")))
         state = written(
             both.groupBy("vec_id")
             .agg(merged.alias("near"), F.flatten(F.collect_list("seen")).alias("seen"), before.alias("before"))
-            .select("vec_id", "seen", "near", (F.slice("near", 1, watched) != F.col("before")).alias("changed"))
+            .select("vec_id", "seen", "near", (F.col("near") != F.col("before")).alias("changed"))
         )
         moving = state.where("changed").count()
     return state.select("vec_id", "near")
 
 
-def neighbour_index(rows: DataFrame, degree: int = 16, copies: int = 21, blocks: int = 4, settled: float = 0.05) -> NeighbourIndex | None:
+def neighbour_index(rows: DataFrame, degree: int = 16, copies: int = 21, blocks: int = 8, settled: float = 0.1) -> NeighbourIndex | None:
     """Index all vectors of ``rows`` (vec_id, embedding); None if none is usable.
 
     ``degree`` neighbours are kept for each distinct vector, and its ``copies``
@@ -180,11 +181,11 @@ def neighbour_index(rows: DataFrame, degree: int = 16, copies: int = 21, blocks:
         parts[cell >> 32] = n // BLOCK_ROWS + 1
     nearest = _blocks(pivots, parts, common["longest"], 3)
     places = written(distinct.withColumn("blocks", nearest).withColumn("block", F.col("blocks")[0]))
-    graph = _descend(places, places, None, degree, degree, common["longest"], blocks, settled)
+    graph = _descend(places, places, None, degree, common["longest"], blocks, settled)
     return NeighbourIndex(places, graph, pivots, parts, copies)
 
 
-def nearest_vectors(index: NeighbourIndex, queries: DataFrame, k: int = 20, pool: int = 64, blocks: int = 8) -> DataFrame:
+def nearest_vectors(index: NeighbourIndex, queries: DataFrame, k: int = 20, pool: int = 64, blocks: int = 16) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest vectors of each query (vec_id, embedding).
 
     A vector with the query's own id is no neighbour. Ties go to the smaller id.
@@ -196,8 +197,8 @@ def nearest_vectors(index: NeighbourIndex, queries: DataFrame, k: int = 20, pool
     longest = float(np.linalg.norm(index.pivots[0]))
     distinct = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
     distinct = written(distinct.withColumn("blocks", _blocks(index.pivots, index.parts, longest, 3)))
-    found = _descend(distinct, index.places, index.graph, pool, k + 1, None, blocks, 0.0)
-    best = found.select("vec_id", F.explode(F.slice("near", 1, pool)).alias("near")).select(
+    found = _descend(distinct, index.places, index.graph, pool, None, blocks, 0.0)
+    best = found.select("vec_id", F.explode("near").alias("near")).select(
         F.col("vec_id").alias("asked"), F.col("near.vec_id").alias("vec_id"), (-F.col("near.distance")).alias("score")
     )
     named = best.join(index.places.select("vec_id", "ids"), "vec_id").select("asked", "score", F.explode("ids").alias("vec_id"))
