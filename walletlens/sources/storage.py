@@ -32,12 +32,14 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from the output folder when unset."""
+    """The session's checkpoint folder. A local session without one gets a folder below its output folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     path = configured or f"{output_root(spark)}/_checkpoints"
     sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")
