@@ -4,7 +4,9 @@
 2. Classes that may be similar get a signature in common. The hash space is cut
    into more parts than two similar sets can differ in, so at least one part holds
    the same n-grams in both; a signature is the content of one part.
-3. Classes with common signatures form families. In a family, the sets are ordered
+3. Classes with many signatures that are common everywhere, such as those of a passage
+   in many texts, are compared by their rarest n-grams in place of signatures.
+4. Classes that may be similar form families. In a family, the sets are ordered
    alike and stored in a prefix tree; each set walks it once, shares the overlap
    of common prefixes, and leaves subtrees that can't reach the threshold.
 
@@ -35,6 +37,8 @@ PARTS = 64
 COMMON = 32
 #: Sets that one task compares at a time; larger families are compared block by block.
 BLOCK = 2000
+#: Hash buckets in which the n-grams of crowded classes are counted.
+BUCKETS = 1 << 20
 
 
 @lru_cache(maxsize=4)
@@ -91,14 +95,13 @@ def _described(text: Column, words: int, percent: int) -> Column:
     return describe(text)
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) that connect all classes which may be similar.
+def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of classes that may be similar, and the crowded classes (``node``).
 
     Similar sets have more than ``spare`` signatures in common, so pairs with fewer
     are left out. Many texts may share a passage and so a few signatures: such
-    common ones form no pairs. Only classes with more than ``spare`` of them, which a
-    similar set might share alone, are each linked with the smallest such class.
-    Similar sets decide alike, so none is lost.
+    common ones form no pairs. A class with more than ``spare`` of them is crowded: it
+    might share only those with a similar class, which then is crowded too.
     """
     sides = [F.struct(F.col(f"{c}_spare").alias("spare"), F.col(c).alias("values")) for c in ("near", "far")]
     signed = classes.select("node", F.explode(F.array(*sides)).alias("side"))
@@ -110,11 +113,52 @@ def _candidates(classes: DataFrame) -> DataFrame:
     rare = shared.where("not is_common").join(commons, ["node", "spare"], "left")
     rare = rare.select("signature", "node", (F.col("spare") + 1 - F.coalesce("commons", F.lit(0))).alias("need"))
     other = rare.select("signature", F.col("node").alias("b"), F.col("need").alias("need_b"))
-    pairs = rare.join(other, "signature").where("node < b").groupBy(F.col("node").alias("a"), "b")
-    pairs = pairs.agg(F.count("*").alias("met"), F.greatest(F.min("need"), F.min("need_b")).alias("need")).where("met >= need").select("a", "b")
-    common = shared.where("is_common").join(commons.where("commons > spare"), ["node", "spare"], "left_semi")
-    lowest = common.groupBy("signature").agg(F.min("node").alias("a"))
-    return pairs.union(common.join(lowest, "signature").where("a < node").select("a", "node")).distinct()
+    pairs = rare.join(other, "signature").where("node < b and (need > 0 or need_b > 0)").groupBy(F.col("node").alias("a"), "b")
+    pairs = pairs.agg(F.count("*").alias("met"), F.greatest(F.min("need"), F.min("need_b")).alias("need")).where("met >= need")
+    return pairs.select("a", "b"), commons.where("commons > spare").select("node").distinct()
+
+
+def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
+    """How many n-grams of ``texts`` fall into each of ``BUCKETS`` hash buckets."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(BUCKETS, dtype=np.int64)
+        for rows in batches:
+            for group in text_groups(rows["text"]):
+                hashes = np.concatenate(list(shingle_sets(group, words)))
+                total += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        filled = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": filled, "n": total[filled]})
+
+    counted = texts.select("text").mapInPandas(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    found = np.array(counted.where(F.col("n") > COMMON).collect(), dtype=np.int64).reshape(-1, 2)
+    often = np.zeros(BUCKETS, dtype=np.int64)
+    often[found[:, 0]] = found[:, 1]
+    return often
+
+
+def _crowded_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar classes among the crowded ones.
+
+    With all n-grams in one order, two similar sets share one among the first
+    (100 - ``percent``)% of each. Frequent ones come last, so a passage of many texts
+    links only texts that hold little else. All sets with such an n-gram in common
+    are linked with the smallest of them.
+    """
+    often = _frequencies(texts, words)
+
+    @F.pandas_udf("array<bigint>")
+    def first_ones(column: pd.Series) -> pd.Series:
+        found = []
+        for group in text_groups(column):
+            for s in shingle_sets(group, words):
+                order = np.argsort(often[(s % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
+                found.append(s[order[: len(s) * (100 - percent) // 100 + 1]].view(np.int64))
+        return pd.Series(found, dtype=object)
+
+    firsts = written(texts.select("node", first_ones("text").alias("firsts"))).select("node", F.explode("firsts").alias("ngram"))
+    lowest = firsts.groupBy("ngram").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return firsts.join(lowest, "ngram").where("a < node").select("a", F.col("node").alias("b")).distinct()
 
 
 def tree_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -172,6 +216,35 @@ def tree_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]
             group[group == other] = group[k]
 
 
+def related_sets(sets: list[np.ndarray], percent: int) -> list[list[int]]:
+    """Places of the sets that may be similar, in separate groups; sets without a possible partner are left out.
+
+    Two similar sets share one of the rarest (100 - ``percent``)% of their hashes.
+    """
+    sizes = np.array([len(s) for s in sets])
+    codes, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((codes, often[codes], owner))
+    begin = np.cumsum(sizes) - sizes
+    first = np.arange(len(codes)) - begin[owner] <= sizes[owner] * (100 - percent) // 100
+    codes, owner = codes[order][first], owner[first]
+    order = np.argsort(codes, kind="stable")
+    same = codes[order][1:] == codes[order][:-1]
+    top = list(range(len(sets)))
+
+    def root(i: int) -> int:
+        while top[i] != i:
+            top[i] = i = top[top[i]]
+        return i
+
+    for a, b in np.unique(np.stack([owner[order][:-1][same], owner[order][1:][same]], axis=1), axis=0).tolist():
+        top[root(a)] = root(b)
+    groups: dict[int, list[int]] = {}
+    for i in range(len(sets)):
+        groups.setdefault(root(i), []).append(i)
+    return [g for g in groups.values() if len(g) > 1]
+
+
 def _family_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) inside families; ``members`` has node, family, blocks (of the family) and text."""
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -180,8 +253,10 @@ def _family_links(members: DataFrame, words: int, percent: int) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [s for texts in text_groups(rows["text"]) for s in shingle_sets(texts, words)]
-        nodes = rows["node"].tolist()
-        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in tree_links(sets, percent)], columns=["a", "b"], dtype="int64")
+        nodes, links = rows["node"].tolist(), []
+        for group in related_sets(sets, percent):
+            links += [(nodes[group[i]], nodes[group[j]]) for i, j in tree_links([sets[k] for k in group], percent)]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     return placed.select("family", *pair, "node", "text").groupBy("family", "low", "high").applyInPandas(compare, "a bigint, b bigint")
@@ -199,13 +274,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sets = written(rows.select("key", _described(F.col("text"), words, percent).alias("set")).select("key", "set.*"))
     signatures = [F.any_value(c).alias(c) for c in ("near", "near_spare", "far", "far_spare")]
     classes = written(sets.where("content is not null and key is not null").groupBy("content").agg(F.min("key").alias("node"), *signatures))
-    families = connected_components(_candidates(classes))
+    pairs, crowded = map(written, _candidates(classes))
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
+    # Rows of one key may have several texts; all of them are compared.
+    spoken = rows.where(F.col("text").rlike(r"[^ \t-\r]")).withColumn("hash", F.xxhash64("text"))
+    texts = written(spoken.join(involved, F.col("key") == F.col("node")).dropDuplicates(["node", "hash"]).select("node", "text"))
+    links = pairs.union(_crowded_links(texts.join(crowded, "node", "left_semi"), words, percent))
+    families = connected_components(links)
     families = families.union(families.select("component", "component").distinct())
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = families.join(sizes, "component").select("node", F.col("component").alias("family"), "blocks")
-    # A key may stand on several rows; the row whose text made the class is needed.
-    content = classes.select("content", "node").join(members, "node")
-    texts = rows.join(content.drop("content"), F.col("key") == F.col("node")).select("node", "family", "blocks", "text").dropDuplicates(["node"])
+    texts = texts.join(members, "node").select("node", "family", "blocks", "text")
     groups = connected_components(_family_links(texts, words, percent))
     grouped = classes.select("content", "node").join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     return sets.join(grouped, "content", "left").select(
