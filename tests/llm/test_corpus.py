@@ -91,6 +91,15 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert [r["component_id"] for r in sorted(rows)] == _groups(texts, 4, 85)
 
 
+def test_near_duplicates_among_texts_with_a_common_passage(spark):
+    rng = random.Random(5)
+    passage = " ".join(str(rng.randrange(10_000)) for _ in range(60))
+    own = [" ".join(str(rng.randrange(10_000)) for _ in range(60)) for _ in range(45)]
+    made = [f"{t} {passage}" for t in own] + [f"{t} {passage} end" for t in own[:8]]
+    rows = near_duplicate_groups(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert [r["component_id"] for r in sorted(rows)] == _groups(made, 5, 80) == [*range(45), *range(8)]
+
+
 def test_tree_links_connect_what_all_pairs_connect():
     rng = random.Random(3)
     base = [[rng.choice("abcdefgh") + rng.choice("xyz") for _ in range(30)] for _ in range(5)]
