@@ -132,6 +132,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert by_id[100] == "a copied text\nwith two lines" and by_id[None] is None and by_id[200] == ""
 
 
+def test_whole_footers_go_from_many_pages_of_few_templates(spark):
+    footer = "\n".join(["Terms of use", "All rights reserved", "Cookie settings", "Contact us"])
+    rows = [(i, f"s{i % 8}", f"page {i} says {i} and {i + 1}\nmore of {i} here {i}\nMenu {i % 8}\n{footer}") for i in range(800)]
+    article = [f"sentence {k} of an article that many sites print" for k in range(12)]
+    rows += [(1000 + i, f"s{i % 8}", "\n".join([*article, f"printed by {i}"])) for i in range(80)]
+    found = without_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    by_id = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in found}
+    assert all(by_id[i] == (f"page {i} says {i} and {i + 1}\nmore of {i} here {i}\nMenu {i % 8}", 4) for i in range(800))
+    assert all(by_id[r[0]] == (r[2], 0) for r in rows[800:])
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     parts = {"aa": ["ba", "ko", "ti", "ru"], "bb": ["esch", "ung", "keit", "ver"]}

@@ -1,10 +1,12 @@
 """Removal of boilerplate lines that recur across sites.
 
-A line's spread is the number of distinct sites that hold it. HyperLogLog
-sketches per line merge in one aggregation; only lines whose estimate is near
-the threshold are counted exactly. Copied documents spread their lines too, but
-always between the same neighbours, so a line is boilerplate only if its
-neighbours vary. All of it are built-in DataFrame functions.
+A line's spread is the number of distinct sites that hold it, where each distinct
+text counts for one site only, however often it was copied. HyperLogLog sketches
+per line merge in one aggregation; only lines whose estimate reaches the
+threshold are counted exactly. Copies with small changes spread their lines too,
+so a line is boilerplate only if the texts around it differ: each text has a
+sketch that most copies of it share, and the sketches of a line's texts must vary.
+All of it are built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,46 +16,46 @@ from pyspark.sql import functions as F
 
 #: A line on this many distinct sites is boilerplate.
 MIN_SITES = 5
-#: An estimate this far from the threshold, as a share of it, is trusted.
+#: An estimate this far below the threshold, as a share of it, is counted exactly.
 MARGIN = 0.4
-#: Boilerplate has at least this many distinct surroundings per occurrence.
-MIN_VARIETY = 0.1
+#: Boilerplate has at least this many further sketches per distinct text, after the first.
+MIN_VARIETY = 0.3
 
 
 def _occurrences(docs: DataFrame, key: str, site: str, text: str) -> DataFrame:
-    """A row per non-blank line: document, site, line hash and a hash of how its neighbours begin."""
-    near = [F.substring(F.get("lines", F.col("at") + step), 1, 20) for step in (-1, 1)]
+    """A row per non-blank line: document, site, line hash, text hash and the text's sketch, its least hash of three words."""
+    words = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
     return (
-        docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.split(text, "\n").alias("lines"))
-        .select("key", "site", "lines", F.posexplode("lines").alias("at", "line"))
+        docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.col(text).alias("text"), F.split(text, r"\s+").alias("words"))
+        .select("key", "site", "text", F.xxhash64("text").alias("whole"), F.array_min(words).alias("sketch"))
+        .select("key", "site", "whole", "sketch", F.explode(F.split("text", "\n")).alias("line"))
         .where(F.trim("line") != "")
-        .select("key", "site", F.xxhash64(F.trim("line")).alias("line"), F.xxhash64(*near).alias("around"))
+        .select("key", "site", "whole", "sketch", F.xxhash64(F.trim("line")).alias("line"))
     )
 
 
 def boilerplate_lines(occurrences: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines on at least ``min_sites`` sites in varying surroundings."""
-    spread = occurrences.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(8))).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("around", F.lit(8))).alias("surroundings"),
-        F.count("*").alias("lines"),
-    )
-    wide = spread.where(
-        (F.col("sites") >= min_sites * (1 - MARGIN))
-        & (F.col("surroundings") >= F.greatest(F.lit(min_sites * (1 - MARGIN)), MIN_VARIETY * F.col("lines")))
-    )
-    near = wide.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
-    counted = occurrences.join(near, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("sites"))
-    return (
-        wide.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").union(counted.where(F.col("sites") >= min_sites).select("line"))
+    """Hashes of the lines on at least ``min_sites`` sites in texts that differ.
+
+    A text on several sites counts for the one whose hash with the text is least,
+    so that texts with the same sites don't all count for the same one.
+    """
+    spread = occurrences.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(8))).alias("sites"))
+    wide = spread.where(F.col("sites") >= min_sites * (1 - MARGIN)).select("line")
+    chosen = F.min(F.struct(F.xxhash64("site", "whole").alias("order"), "site"))["site"]
+    texts = occurrences.where("site is not null").join(wide, "line", "left_semi").groupBy("line", "sketch", "whole").agg(chosen.alias("site"))
+    counted = texts.groupBy("line").agg(
+        F.countDistinct("site").alias("sites"), F.countDistinct("sketch").alias("sketches"), F.count("*").alias("texts")
     )
+    return counted.where((F.col("sites") >= min_sites) & (F.col("sketches") - 1 >= MIN_VARIETY * F.col("texts"))).select("line")
 
 
 def without_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source", text: str = "text", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text``, and ``removed_lines``, their number.
 
     Every row stays, also one that loses all its lines; null texts stay null and
-    rows without a site don't add to a line's spread. Lines are compared without
+    rows without a site don't add to a line's spread. Lines that make up most of
+    nearly all texts they are in can't be told from a copied text, and stay. Lines are compared without
     surrounding blanks; blank lines stay.
     """
     occurrences = _occurrences(docs, key, site, text)
