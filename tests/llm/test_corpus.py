@@ -154,6 +154,14 @@ def test_languages_of_held_out_texts(spark):
     assert [r["x"]["lang_pred"] for r in odd] == ["und", "und"] and reference_texts(table.where("false")) == ()
 
 
+def test_every_labelled_language_has_a_reference_text(spark):
+    rows = [("aa", f"{i} " + "ba ko " * 200_000) for i in range(3)] + [("bb", f"ung keit {i}") for i in range(50)] + [("cc", "123 x")]
+    rows += [("dd", "ti ru " * 500_000)] * 3 + [("dd", "ver esch")]
+    references = dict(reference_texts(spark.createDataFrame(rows, "lang string, text string")))
+    assert set(references) == {"aa", "bb", "cc", "dd"} and "ver esch" in references["dd"]
+    assert all(f"ung keit {i}" in references["bb"] for i in range(50))
+
+
 def test_quality_learns_from_votes(spark):
     good = good_given_votes([(1, 1, 1), (0, 0, 1), (0, 0, 0), (1, 1, None)], [900, 60, 30, 10])
     assert good[0] > 0.9 and good[3] > 0.9 and good[2] < 0.1

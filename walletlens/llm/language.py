@@ -23,9 +23,10 @@ UNDETERMINED = "und"
 REFERENCE_CHARS = 160_000
 #: A phrase never crosses a block of this many characters.
 BLOCK = 256
+#: Characters that one text can add to a reference text.
+PIECE = 2000
 _OTHER, _GAP = 0, 1
 _LETTER = re.compile(r"[^\W\d_]")
-_SPACE_OF_HASHES = 1 << 31
 
 
 def reference_texts(
@@ -33,26 +34,34 @@ def reference_texts(
 ) -> tuple[tuple[str, str], ...]:
     """A reference text for every language of ``labelled``, sorted by language.
 
-    The ``total_chars`` are divided evenly among the languages. Whole rows are
-    drawn by a hash of their text, at a rate that follows from the characters
-    counted per language, so the sample is bounded whatever the table's size and
-    the same on every run. Rows without text, letters or language teach nothing;
-    without any other row the result is empty.
+    The ``total_chars`` are divided evenly among the languages. Each is filled with
+    pieces of distinct texts, in the order of the texts' hashes, so the sample is
+    bounded whatever the table's size, the same on every run, and every language
+    with a text has one. A piece starts at a text's first letter. Rows without text,
+    letters or language teach nothing; without any other row the result is empty.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    totals = {r["lang"]: r["chars"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()}
-    if not totals:
+    place = F.shiftrightunsigned(F.xxhash64(text), 1)
+    piece = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{PIECE - 1}}}", 0)
+    rows = labelled.select(F.col(lang).alias("lang"), place.alias("place"), piece.alias("piece")).where("lang is not null and piece != ''")
+    bits = F.length(F.bin("place"))
+    sizes = rows.groupBy("lang", "place").agg(F.max(F.length("piece")).alias("size"))
+    chars: dict[str, dict[int, int]] = {}
+    for r in sizes.groupBy("lang", bits.alias("bits")).agg(F.sum("size").alias("size")).collect():
+        chars.setdefault(r["lang"], {})[r["bits"]] = r["size"]
+    if not chars:
         return ()
-    share = max(1, total_chars // len(totals))
-    place = F.pmod(F.xxhash64("text"), F.lit(_SPACE_OF_HASHES))
-    rates = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, 4 * share / n + 40_000 / n))])
-    drawn = rows.where(place < rates[F.col("lang")] * _SPACE_OF_HASHES).distinct()
-    found: dict[str, list[tuple[int, str]]] = {k: [] for k in totals}
-    for r in drawn.select("lang", F.substring("text", 1, share).alias("text"), place.alias("place")).toLocalIterator():
-        found[r["lang"]].append((r["place"], r["text"]))
-    return tuple((k, "\n".join(t for _, t in sorted(found[k]))[:share]) for k in sorted(found) if found[k])
+    share = max(1, total_chars // len(chars))
+    enough = {}  # hashes of up to so many bits fill a language's share
+    for k, by_bits in chars.items():
+        left = share
+        for n in sorted(by_bits):
+            if left > 0:
+                enough[k], left = n, left - by_bits[n]
+    drawn = rows.where(bits <= F.create_map(*[F.lit(x) for pair in enough.items() for x in pair])[F.col("lang")]).distinct()
+    found: dict[str, list[tuple[int, str]]] = {k: [] for k in chars}
+    for r in drawn.toLocalIterator():
+        found[r["lang"]].append((r["place"], r["piece"]))
+    return tuple((k, "\n".join(t for _, t in sorted(found[k]))[:share]) for k in sorted(found))
 
 
 def _automaton(codes: list[int], letters: int) -> np.ndarray:
