@@ -21,8 +21,14 @@ from walletlens.llm.staging import written
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
-    found = language_of(F.col("text"), reference_texts(docs))
+    """Documents whose language can be told; those without any letter go.
+
+    If no document has a language to learn from, all texts with a letter stay.
+    """
+    references = reference_texts(docs)
+    if not references:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_of(F.col("text"), references)
     return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from pyspark.sql import functions as F
+from corpus_pipeline import in_a_known_language
 from walletlens.llm.byte_tokens import ByteTokens
 from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.fingerprints import likeness, text_fingerprints
@@ -162,6 +163,12 @@ def test_every_labelled_language_has_a_reference_text(spark):
     assert all(f"ung keit {i}" in references["bb"] for i in range(50))
 
 
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "日本", None)]
+    kept = in_a_known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 4]
+
+
 def test_quality_learns_from_votes(spark):
     good = good_given_votes([(1, 1, 1), (0, 0, 1), (0, 0, 0), (1, 1, None)], [900, 60, 30, 10])
     assert good[0] > 0.9 and good[3] > 0.9 and good[2] < 0.1
