@@ -169,6 +169,13 @@ def test_documents_without_any_label_stay(spark):
     assert sorted(r["doc_id"] for r in kept) == [1, 4]
 
 
+def test_quality_reads_all_of_a_text_without_blanks(spark):
+    start, weights = "日本語" * 30, tuple(np.linspace(-5, 5, 513))
+    made = spark.createDataFrame([(start + "語" * 60,), (start + "#1x" * 20,)], "text string")
+    scores = {r[0] for r in made.select(quality_score(F.col("text"), weights)).collect()}
+    assert len(scores) == 2
+
+
 def test_quality_learns_from_votes(spark):
     good = good_given_votes([(1, 1, 1), (0, 0, 1), (0, 0, 0), (1, 1, None)], [900, 60, 30, 10])
     assert good[0] > 0.9 and good[3] > 0.9 and good[2] < 0.1

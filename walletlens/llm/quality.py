@@ -22,6 +22,8 @@ FEATURES = 512
 SAMPLE = 4000
 _SHAPES = ((re.compile(r"[^\W\d_a-zà-öø-ÿ]+"), "A"), (re.compile(r"[^\W\dA_]+"), "a"), (re.compile(r"\d+"), "9"))
 _PLACES = 1 << 31
+#: Words; longer ones count as several, so that texts without blanks are read to their end.
+_WORDS = re.compile(r"\S{1,64}")
 
 
 def _share(pattern: str, text: Column) -> Column:
@@ -67,7 +69,7 @@ class _Places(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > 400_000:
             self.clear()
-        shape = word[:64]
+        shape = word
         for pattern, mark in _SHAPES:
             shape = pattern.sub(mark, shape)
         self[word] = place = crc32(shape.encode()) % (FEATURES - 1)
@@ -79,7 +81,7 @@ _PLACE = _Places()
 
 def _features(text: str) -> np.ndarray:
     """Share of words with each hashed shape; the last one is the share of words that repeat the one before."""
-    words = text.split()
+    words = _WORDS.findall(text)
     found = np.bincount(np.fromiter(map(_PLACE.__getitem__, words), np.int64, len(words)), minlength=FEATURES).astype(float)
     found[-1] = sum(map(str.__eq__, words[1:], words))
     return found / max(1, len(words))
