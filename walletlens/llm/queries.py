@@ -5,19 +5,23 @@ from __future__ import annotations
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from walletlens.llm.centroids import cluster_summary, first_centroids, fitted_centroids, integer_vectors
 from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.language import language_of, reference_texts
+from walletlens.llm.licence_scan import licence_scan
 from walletlens.llm.line_spread import without_boilerplate
 from walletlens.llm.near_duplicates import near_duplicate_groups
 from walletlens.llm.neighbour_graph import nearest_vectors, neighbour_index
 from walletlens.llm.packing import packed_sequences
+from walletlens.llm.periodic_runs import periodic_runs
 from walletlens.llm.piece_codec import decode_pieces, encode_pieces
 from walletlens.llm.pieces import SPACE, tokenizer_bytes
 from walletlens.llm.quality import fit_quality, quality_score
+from walletlens.llm.staging import written
 from walletlens.llm.token_counts import token_budget
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -102,3 +106,47 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     return nearest_vectors(index, rows.where("vec_id % 20 = 0"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding of 64 usable components in one of eight clusters, with how close the clusters are."""
+    points = written(integer_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")))
+    found = cluster_summary(points, fitted_centroids(points, first_centroids(points)))
+    return found.select(*[c for c in found.columns if c != "centroid"], F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+
+
+def run_digests(texts: DataFrame) -> DataFrame:
+    """The periodic runs of every text: their number, the one that repeats most often, and digests of all runs and of the text without repeats."""
+
+    def closer(best: Column, run: Column) -> Column:
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    found = texts.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.collapsed")
+    best = found.withColumn("best", F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), closer))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.floor(F.expr("1000 * best.length div best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+#: Phrases that mark a licence wherever they stand, and its label.
+LICENCE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences of every document, and the places of the phrases that always mark one."""
+    found = licence_scan(_documents(spark, folder), phrases=LICENCE_PHRASES)
+    at = F.transform("phrase_places", lambda p: p["word"].cast("long"))
+    own = F.array_distinct(F.transform("phrase_places", lambda p: p["label"]))
+    labels = F.array_union(own, F.transform("licences", lambda x: x["label"]))
+    sure = F.array_max(F.transform("licences", lambda x: x["certainty"]))
+    return found.select(
+        "doc_id", "n_words", F.size("phrase_places").cast("long").alias("n_base"),
+        F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
+        F.array_join(F.array_sort(own), ",").alias("base_labels"),
+        F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.greatest(F.coalesce(sure, F.lit(0.0)), F.when(F.size("phrase_places") > 0, 0.9).otherwise(0.0)).alias("score"),
+    )
