@@ -5,15 +5,20 @@ All texts are made up for the tests; some are damaged on purpose.
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 from corpus_pipeline import in_a_known_language
+from walletlens.llm import language, worker_memory
 from walletlens.llm.byte_tokens import ByteTokens
 from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.fingerprints import likeness, text_fingerprints
@@ -217,3 +222,44 @@ def test_neighbours_equal_comparing_all(spark):
     assert hits >= 0.95 * 20 * len(found)
     few = nearest_vectors(neighbour_index(table.where("vec_id < 3")), table.where("vec_id = 0")).collect()
     assert {r["vec_id"] for r in few} == {1, 2} and neighbour_index(table.where("false")) is None
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x\n" + "\n" * 20_000 + "y <|endoftext|>", " " * 15_000 + "\u3000\t" * 9000 + "\x1cw"])
+def test_long_runs_of_blanks_are_encoded_as_the_library_does(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as f:
+        found = ByteTokens(f.read()).encode(text)
+    assert found.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_large_alphabets_need_little_memory_and_change_no_phrase(monkeypatch):
+    rng = random.Random(3)
+    large = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(40_000)) + "\U00020000\U00020001"
+    references = (("a", "one two three " * 50), ("b", large))
+    tracemalloc.start()
+    language._model(references)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 50_000_000
+    texts = [large[50:700], "two three one", "\U00020000\U00020001" * 9, "\U00020001"]
+    hashed = language._rates(texts, references)
+    monkeypatch.setattr(language, "TABLE", 1 << 40)
+    monkeypatch.setattr(language, "kept", lambda key, make: make())
+    few = (references[0], ("b", large[:500]))
+    dense = language._rates(texts, few)
+    monkeypatch.setattr(language, "TABLE", 0)
+    assert (language._rates(texts, few) == dense).all() and hashed[0].argmin() == hashed[2].argmin() == 1
+
+
+def test_a_worker_drops_what_its_tasks_no_longer_use(monkeypatch):
+    task = {"id": 1}
+    monkeypatch.setattr(worker_memory.TaskContext, "get", lambda: SimpleNamespace(taskAttemptId=lambda: task["id"]))
+    made = []
+    for task["id"], key in [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "b"), (4, "a"), (4, "b")]:
+        assert worker_memory.kept(key, lambda key=key: made.append(key) or key) == key
+    assert made == ["a", "b", "a"]
+    words = worker_memory.Remembered(1000)
+    for i in range(9):
+        words.make_room()
+        words.add(str(i), b"")
+    assert 0 < len(words) < 9 and "8" in words

@@ -9,7 +9,6 @@ phrases wins. A suffix automaton of each reference text finds the phrases.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.llm.text_groups import text_groups
+from walletlens.llm.worker_memory import kept
 
 UNDETERMINED = "und"
 #: Characters of reference text over all languages; bounds the model's memory.
@@ -25,6 +25,8 @@ REFERENCE_CHARS = 160_000
 BLOCK = 256
 #: Characters that one text can add to a reference text.
 PIECE = 2000
+#: Largest number of states times letters that is stored as a table (4 bytes each).
+TABLE = 6_000_000
 _OTHER, _GAP = 0, 1
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -64,8 +66,61 @@ def reference_texts(
     return tuple((k, "\n".join(t for _, t in sorted(found[k]))[:share]) for k in sorted(found))
 
 
-def _automaton(codes: list[int], letters: int) -> np.ndarray:
-    """Transitions of the suffix automaton of ``codes``: state times ``letters`` plus code gives the next state times ``letters``, or -1."""
+class Moves:
+    """Transitions of a suffix automaton, for whole arrays of states at once.
+
+    With few letters they lie in a table of states and letters. A large alphabet
+    would leave that nearly empty, so its transitions are hashed.
+    """
+
+    _MIX = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, rows: list[dict[int, int]], letters: int) -> None:
+        """``rows`` has the next state by letter for every state. A state's number is its place times ``letters``."""
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        codes = np.fromiter((c for r in rows for c in r), np.int64, int(sizes.sum()))
+        keys = np.repeat(np.arange(len(rows)) * letters, sizes) + codes
+        targets = np.fromiter((t for r in rows for t in r.values()), np.int64, len(keys)) * letters
+        self.first = np.zeros(letters, dtype=np.int64)
+        self.first[list(rows[0])] = np.fromiter(rows[0].values(), np.int64, len(rows[0])) * letters
+        self._table = None
+        if len(rows) * letters <= TABLE:
+            self._table = np.full(len(rows) * letters, -1, dtype=np.int32)
+            self._table[keys] = targets
+            return
+        bits = max(4, (2 * len(keys)).bit_length())
+        self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
+        self._keys, self._targets = np.full(1 << bits, -1, dtype=np.int64), np.full(1 << bits, -1, dtype=np.int64)
+        slots, left = self._slots(keys), np.arange(len(keys))
+        while len(left):
+            free = left[self._keys[slots[left]] < 0]
+            self._keys[slots[free]], self._targets[slots[free]] = keys[free], targets[free]
+            left = left[self._keys[slots[left]] != keys[left]]
+            slots[left] = (slots[left] + 1) & self._last
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * self._MIX) >> self._shift).astype(np.int64)
+
+    def after(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The state behind each state and letter, or -1."""
+        keys = states + codes
+        if self._table is not None:
+            return self._table[keys]
+        slots = self._slots(keys)
+        held = self._keys[slots]
+        found = self._targets[slots]
+        left = np.flatnonzero(held != keys)
+        while len(left):
+            left = left[held[left] >= 0]  # an empty slot ends the search
+            slots[left] = (slots[left] + 1) & self._last
+            held[left], found[left] = self._keys[slots[left]], self._targets[slots[left]]
+            left = left[held[left] != keys[left]]
+        found[held != keys] = -1
+        return found
+
+
+def _automaton(codes: list[int], letters: int) -> Moves:
+    """The suffix automaton of ``codes``."""
     moves: list[dict[int, int]] = [{}]
     links, longest, last = [-1], [0], 0
     for code in codes:
@@ -91,45 +146,39 @@ def _automaton(codes: list[int], letters: int) -> np.ndarray:
                     moves[at][code] = copy
                     at = links[at]
         last = state
-    table = np.full((len(moves), letters), -1, dtype=np.int32)
-    for state, row in enumerate(moves):
-        if row:
-            table[state, list(row)] = np.fromiter(row.values(), np.int32, len(row)) * letters
-    return table.ravel()
+    return Moves(moves, letters)
 
 
-@lru_cache(maxsize=2)
-def _model(references: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The code of every character of the basic plane, and each language's automaton."""
+def _model(references: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[Moves]]:
+    """The code of every character, and each language's automaton."""
     texts = [t.lower() for _, t in references]
-    alphabet = sorted({c for t in texts for c in t if c.isalpha() and ord(c) < 65_536})
-    code_of = np.array([_OTHER if chr(i).isalpha() else _GAP for i in range(65_536)], dtype=np.int32)
+    alphabet = sorted({c for t in texts for c in t if c.isalpha()})
+    code_of = np.fromiter((_OTHER if chr(i).isalpha() else _GAP for i in range(0x110000)), np.int32, 0x110000)
     code_of[[ord(c) for c in alphabet]] = np.arange(len(alphabet)) + 2
     return code_of, [_automaton(_codes(t, code_of).tolist(), len(alphabet) + 2) for t in texts]
 
 
 def _codes(text: str, code_of: np.ndarray) -> np.ndarray:
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    return np.where(points < 65_536, code_of[np.minimum(points, 65_535)], _OTHER)
+    return code_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
 
 
-def _phrases(columns: np.ndarray, active: list[int], table: np.ndarray) -> np.ndarray:
+def _phrases(columns: np.ndarray, active: list[int], moves: Moves) -> np.ndarray:
     """Phrases of every block. Row i of ``columns`` holds the i-th code of each block; ``active`` says how many blocks are that long."""
-    state = np.zeros(columns.shape[1], dtype=np.int32)
+    state = np.zeros(columns.shape[1], dtype=np.int64)
     count = np.ones(columns.shape[1], dtype=np.int32)
     for codes, n in zip(columns, active, strict=True):
         codes = codes[:n]
-        moved = table[state[:n] + codes]
+        moved = moves.after(state[:n], codes)
         ended = np.flatnonzero(moved < 0)
         count[ended] += 1
-        moved[ended] = np.maximum(table[codes[ended]], 0)
+        moved[ended] = moves.first[codes[ended]]
         state[:n] = moved
     return count
 
 
 def _rates(texts: list[str], references: tuple[tuple[str, str], ...]) -> np.ndarray:
     """Phrases per character, a row for each text and a column for each language."""
-    code_of, tables = _model(references)
+    code_of, tables = kept(("languages", references), lambda: _model(references))
     codes = [_codes(t.lower(), code_of) for t in texts]
     sizes = np.array([len(c) for c in codes])
     blocks = -(-sizes // BLOCK)

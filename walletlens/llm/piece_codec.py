@@ -8,6 +8,8 @@ the SentencePiece library's.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -16,18 +18,37 @@ from pyspark.sql import functions as F
 from walletlens.llm.pieces import SPACE, piece_rules, segments, word_memory
 from walletlens.llm.text_groups import text_groups
 
+#: Characters whose words a task holds at a time.
+GROUP_CHARS = 1_000_000
+
+
+def _encoded(texts: pd.Series, model: bytes) -> Iterator[np.ndarray]:
+    memory = word_memory(model, "encoded")
+    for group in text_groups(texts.fillna(""), GROUP_CHARS):
+        split = [segments(t) if t else [] for t in group]
+        known = memory.learn(split)
+        yield from (np.frombuffer(b"".join([known[w] for w in s]), dtype=np.int32) for s in split)
+
+
+def _piece_bytes(model: bytes) -> list[bytes]:
+    """What each token id stands for."""
+    rules = piece_rules(model)
+    table = [p.replace(SPACE, " ").encode() for p in rules.pieces]
+    for byte, i in enumerate(rules.byte_ids):
+        table[i] = bytes([byte])
+    return table
+
+
+def _decoded(ids: np.ndarray, table: list[bytes]) -> str:
+    return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+
 
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Token ids of ``text`` without begin and end marks; null and empty texts have none."""
 
     @F.pandas_udf("array<int>")
     def encode(column: pd.Series) -> pd.Series:
-        out, memory = [], word_memory(model, "encoded")
-        for texts in text_groups(column.fillna("")):
-            split = [segments(t) if t else [] for t in texts]
-            known = memory.learn(split)
-            out += [np.frombuffer(b"".join([known[w] for w in s]), dtype=np.int32) for s in split]
-        return pd.Series(out, dtype=object)
+        return pd.Series(list(_encoded(column, model)), dtype=object)
 
     return encode(text)
 
@@ -41,11 +62,23 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
-        rules = piece_rules(model)
-        table = [p.replace(SPACE, " ").encode() for p in rules.pieces]
-        for byte, i in enumerate(rules.byte_ids):
-            table[i] = bytes([byte])
-        texts = [None if x is None else b"".join([table[i] for i in x.tolist()]).decode("utf-8", "replace")[1:] for x in column]
-        return pd.Series(texts, dtype=object)
+        table = _piece_bytes(model)
+        return pd.Series([None if x is None else _decoded(x, table) for x in column], dtype=object)
 
     return decode(ids)
+
+
+def checked_pieces(text: Column, model: bytes) -> Column:
+    """Struct of ``ids``, as ``encode_pieces`` gives them, and ``restored``: decoding them gives the text back.
+
+    Both in one pass, so no text is encoded twice.
+    """
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def check(column: pd.Series) -> pd.DataFrame:
+        table, rows = _piece_bytes(model), []
+        for t, ids in zip(column.fillna(""), _encoded(column, model), strict=True):
+            rows.append((ids, _decoded(ids, table) == t.replace(SPACE, " ")))
+        return pd.DataFrame(rows, columns=["ids", "restored"])
+
+    return check(text)

@@ -11,15 +11,16 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
+from walletlens.llm.worker_memory import Remembered, kept
+
 SPACE = "▁"
 _SPACED = re.compile(r" ( *[^ ]+| *$)")
-#: Entries a worker keeps of what it has found for words and pairs.
-REMEMBERED = 400_000
+#: Pairs of pieces of which a worker remembers whether they stay apart.
+PAIRS = 150_000
 #: Fewer words than this of one length are cheaper one by one.
 _FEW = 40
 _BASE, _MIX, _HIGH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(44)
@@ -89,7 +90,7 @@ class PieceRules:
         """Whether ``left`` and ``right`` can be neighbours; with an empty ``left``, whether ``right`` can come first."""
         known = self._apart.get((left, right))
         if known is None:
-            if len(self._apart) > REMEMBERED:
+            if len(self._apart) > PAIRS:
                 self._apart.clear()
             known = self._apart[left, right] = self.merged(left + right) == [x for x in (left, right) if x]
         return known
@@ -218,26 +219,25 @@ def _rows(words: list[str], columns: np.ndarray) -> Iterator[tuple[str, bytes]]:
 
 
 class WordMemory:
-    """What a worker has found for words, up to ``REMEMBERED`` of them."""
+    """What a worker has found for words."""
 
     def __init__(self, find: Callable[[Iterable[str]], Iterator[tuple[str, bytes]]]) -> None:
-        self._find, self.found = find, {}
+        self._find, self.found = find, Remembered()
 
     def learn(self, texts: Iterable[list[str]]) -> dict[str, bytes]:
         """Values of all segments of ``texts``, by segment."""
-        if len(self.found) > REMEMBERED:
-            self.found.clear()
+        self.found.make_room()
         new = {w for t in texts for w in t if w not in self.found}
-        self.found.update((w[1:], value) for w, value in self._find(f" {w}" for w in new))
+        for w, value in self._find(f" {w}" for w in new):
+            self.found.add(w[1:], value)
         return self.found
 
 
-@lru_cache(maxsize=2)
 def piece_rules(model: bytes) -> PieceRules:
-    return PieceRules(model)
+    return kept(("pieces", model), lambda: PieceRules(model))
 
 
-@lru_cache(maxsize=4)
 def word_memory(model: bytes, kind: str) -> WordMemory:
     """This worker's memory of ``prefix_counts`` or ``encoded``."""
-    return WordMemory(getattr(piece_rules(model), kind))
+    rules = piece_rules(model)
+    return kept((kind, model), lambda: WordMemory(getattr(rules, kind)))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from walletlens.llm.worker_memory import kept
+
 FEATURES = 512
 #: Expected number of distinct texts that the scorer is fitted to.
 SAMPLE = 4000
@@ -67,7 +69,7 @@ class _Places(dict):
     """The feature of each word met: its shape, hashed."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         shape = word
         for pattern, mark in _SHAPES:
@@ -76,13 +78,10 @@ class _Places(dict):
         return place
 
 
-_PLACE = _Places()
-
-
 def _features(text: str) -> np.ndarray:
     """Share of words with each hashed shape; the last one is the share of words that repeat the one before."""
     words = _WORDS.findall(text)
-    found = np.bincount(np.fromiter(map(_PLACE.__getitem__, words), np.int64, len(words)), minlength=FEATURES).astype(float)
+    found = np.bincount(np.fromiter(map(kept("word shapes", _Places).__getitem__, words), np.int64, len(words)), minlength=FEATURES).astype(float)
     found[-1] = sum(map(str.__eq__, words[1:], words))
     return found / max(1, len(words))
 

@@ -18,8 +18,8 @@ from walletlens.llm.near_duplicates import near_duplicate_groups
 from walletlens.llm.neighbour_graph import nearest_vectors, neighbour_index
 from walletlens.llm.packing import packed_sequences
 from walletlens.llm.periodic_runs import periodic_runs
-from walletlens.llm.piece_codec import decode_pieces, encode_pieces
-from walletlens.llm.pieces import SPACE, tokenizer_bytes
+from walletlens.llm.piece_codec import checked_pieces
+from walletlens.llm.pieces import tokenizer_bytes
 from walletlens.llm.quality import fit_quality, quality_score
 from walletlens.llm.staging import written
 from walletlens.llm.token_counts import token_budget
@@ -56,11 +56,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
-    model = tokenizer_bytes(tokenizers, PIECE_MODEL)
-    text = F.coalesce("text", F.lit(""))
-    encoded = _documents(spark, folder).select("doc_id", text.alias("text"), encode_pieces(text, model).alias("piece_ids"))
-    same = decode_pieces(F.col("piece_ids"), model) == F.replace("text", F.lit(SPACE), F.lit(" "))
-    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", same.alias("restored"))
+    pieces = checked_pieces(F.col("text"), tokenizer_bytes(tokenizers, PIECE_MODEL))
+    encoded = _documents(spark, folder).select("doc_id", pieces.alias("pieces"))
+    return encoded.select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"), F.col("pieces.ids").alias("piece_ids"), "pieces.restored")
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

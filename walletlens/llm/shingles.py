@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
+from walletlens.llm.worker_memory import kept
+
 _MASK = (1 << 64) - 1
 _RADIX, _MIX_A, _MIX_B = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -18,7 +18,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the radix and of its inverse, modulo 2^64."""
     up, down = np.full(size, _RADIX, dtype=np.uint64), np.full(size, pow(_RADIX, -1, 1 << 64), dtype=np.uint64)
@@ -37,7 +36,8 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     points = np.frombuffer(data, dtype=np.uint8)
     blank = np.concatenate([[True], (points == 32) | ((points >= 9) & (points <= 13))])
     starts, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
-    up, down = _powers(1 << max(20, len(data).bit_length()))
+    size = 1 << max(20, len(data).bit_length())
+    up, down = kept(("powers", size), lambda: _powers(size))
     of_byte = mixed(np.arange(1, 257, dtype=np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(of_byte[points] * up[: len(points)], dtype=np.uint64)])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
