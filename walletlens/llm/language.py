@@ -9,13 +9,14 @@ phrases wins. A suffix automaton of each reference text finds the phrases.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.llm.text_groups import text_groups
+from walletlens.llm.text_groups import strings, text_groups
 from walletlens.llm.worker_memory import kept
 
 UNDETERMINED = "und"
@@ -204,19 +205,24 @@ def language_of(text: Column, references: tuple[tuple[str, str], ...]) -> Column
     text when nothing was learned, is ``und`` with score 0.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(column: pd.Series) -> pd.DataFrame:
-        lang = np.full(len(column), UNDETERMINED, dtype=object)
-        score = np.zeros(len(column))
-        where = [i for i, t in enumerate(column) if t is not None and references and _LETTER.search(t)]
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(column: pa.Array) -> pa.Array:
+        lang, score, where = [UNDETERMINED] * len(column), np.zeros(len(column)), []
+
+        def readable() -> Iterator[str]:
+            for i, t in enumerate(strings(column)):
+                if t is not None and references and _LETTER.search(t):
+                    where.append(i)
+                    yield t
+
         done = 0
-        for texts in text_groups((column.iloc[i] for i in where), 1_000_000):
+        for texts in text_groups(readable(), 1_000_000):
             rates = _rates(texts, references)
-            rows = where[done : done + len(texts)]
+            rows, done = where[done : done + len(texts)], done + len(texts)
             two = np.sort(rates, axis=1)[:, :2]
-            lang[rows] = [references[k][0] for k in rates.argmin(axis=1)]
             score[rows] = 1 - two[:, 0] / two[:, 1] if two.shape[1] > 1 else 1.0
-            done += len(texts)
-        return pd.DataFrame({"lang_pred": lang, "score": score})
+            for i, best in zip(rows, rates.argmin(axis=1).tolist(), strict=True):
+                lang[i] = references[best][0]
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     return predict(text)

@@ -12,22 +12,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from walletlens.llm.pieces import SPACE, piece_rules, segments, word_memory
-from walletlens.llm.text_groups import text_groups
+from walletlens.llm.text_groups import list_column, strings, text_groups
 
 #: Characters whose words a task holds at a time.
 GROUP_CHARS = 1_000_000
 
 
-def _encoded(texts: pd.Series, model: bytes) -> Iterator[np.ndarray]:
+def _encoded(column: pa.Array, model: bytes) -> Iterator[tuple[str, np.ndarray]]:
+    """Each text, an empty one for null, with its ids."""
     memory = word_memory(model, "encoded")
-    for group in text_groups(texts.fillna(""), GROUP_CHARS):
+    for group in text_groups((t or "" for t in strings(column)), GROUP_CHARS):
         split = [segments(t) if t else [] for t in group]
         known = memory.learn(split)
-        yield from (np.frombuffer(b"".join([known[w] for w in s]), dtype=np.int32) for s in split)
+        for t, s in zip(group, split, strict=True):
+            yield t, np.frombuffer(b"".join([known[w] for w in s]), dtype=np.int32)
 
 
 def _piece_bytes(model: bytes) -> list[bytes]:
@@ -46,9 +49,9 @@ def _decoded(ids: np.ndarray, table: list[bytes]) -> str:
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Token ids of ``text`` without begin and end marks; null and empty texts have none."""
 
-    @F.pandas_udf("array<int>")
-    def encode(column: pd.Series) -> pd.Series:
-        return pd.Series(list(_encoded(column, model)), dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(column: pa.Array) -> pa.Array:
+        return list_column((ids for _, ids in _encoded(column, model)), pa.int32())
 
     return encode(text)
 
@@ -74,11 +77,16 @@ def checked_pieces(text: Column, model: bytes) -> Column:
     Both in one pass, so no text is encoded twice.
     """
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def check(column: pd.Series) -> pd.DataFrame:
-        table, rows = _piece_bytes(model), []
-        for t, ids in zip(column.fillna(""), _encoded(column, model), strict=True):
-            rows.append((ids, _decoded(ids, table) == t.replace(SPACE, " ")))
-        return pd.DataFrame(rows, columns=["ids", "restored"])
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def check(column: pa.Array) -> pa.Array:
+        table, restored = _piece_bytes(model), []
+
+        def compared() -> Iterator[np.ndarray]:
+            for t, ids in _encoded(column, model):
+                restored.append(_decoded(ids, table) == t.replace(SPACE, " "))
+                yield ids
+
+        ids = list_column(compared(), pa.int32())
+        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
 
     return check(text)

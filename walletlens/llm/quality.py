@@ -13,10 +13,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from walletlens.llm.text_groups import strings
 from walletlens.llm.worker_memory import kept
 
 FEATURES = 512
@@ -116,9 +118,10 @@ def fit_quality(docs: DataFrame, text: str = "text") -> tuple[float, ...]:
 def quality_score(text: Column, weights: tuple[float, ...]) -> Column:
     """How likely a text is well written, from 0 to 1; 0 for null and blank texts."""
 
-    @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
         w = np.array(weights)
-        return pd.Series([1 / (1 + np.exp(-np.clip(_features(t) @ w[:-1] + w[-1], -30, 30))) if t and not t.isspace() else 0.0 for t in column], dtype=float)
+        found = (1 / (1 + np.exp(-np.clip(_features(t) @ w[:-1] + w[-1], -30, 30))) if t and not t.isspace() else 0.0 for t in strings(column))
+        return pa.array(np.fromiter(found, float, len(column)))
 
     return score(text)
