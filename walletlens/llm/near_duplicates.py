@@ -23,13 +23,15 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.llm.components import connected_components
 from walletlens.llm.shingles import mixed, shingle_sets
 from walletlens.llm.staging import written
-from walletlens.llm.text_groups import text_groups
+from walletlens.llm.text_groups import list_column, strings, text_groups
+from walletlens.operators.prepare import broadcast_if_small
 
 #: Signatures of a set for each class of sizes; larger sets use only so many parts.
 PARTS = 64
@@ -37,6 +39,8 @@ PARTS = 64
 COMMON = 32
 #: Sets that one task compares at a time; larger families are compared block by block.
 BLOCK = 2000
+#: Characters whose n-grams a task holds at a time.
+GROUP_CHARS = 1_000_000
 #: Hash buckets in which the n-grams of crowded classes are counted.
 BUCKETS = 1 << 20
 
@@ -80,17 +84,23 @@ def _signatures(hashes: np.ndarray, percent: int) -> list[np.ndarray | int]:
 
 
 def _described(text: Column, words: int, percent: int) -> Column:
-    columns = ["n_shingles", "content", "near", "near_spare", "far", "far_spare"]
     none = [np.zeros(0, np.int64), 0] * 2
 
-    @F.pandas_udf("n_shingles bigint, content string, near array<bigint>, near_spare int, far array<bigint>, far_spare int")
-    def describe(column: pd.Series) -> pd.DataFrame:
-        rows = []
-        for texts in text_groups(column.fillna("")):
+    @F.arrow_udf("n_shingles bigint, content string, near array<bigint>, near_spare int, far array<bigint>, far_spare int")
+    def describe(column: pa.Array) -> pa.Array:
+        sizes, contents, signed = [], [], []
+        for texts in text_groups((t or "" for t in strings(column)), GROUP_CHARS):
             for s in shingle_sets(texts, words):
-                content = hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() if len(s) else None
-                rows.append((len(s), content, *(_signatures(s, percent) if len(s) else none)))
-        return pd.DataFrame(rows, columns=columns)
+                sizes.append(len(s))
+                contents.append(hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() if len(s) else None)
+                signed.append(_signatures(s, percent) if len(s) else none)
+        near, near_spare, far, far_spare = zip(*signed, strict=True) if signed else [()] * 4
+        columns = {
+            "n_shingles": pa.array(sizes, pa.int64()), "content": pa.array(contents, pa.string()),
+            "near": list_column(near, pa.int64()), "near_spare": pa.array(near_spare, pa.int32()),
+            "far": list_column(far, pa.int64()), "far_spare": pa.array(far_spare, pa.int32()),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     return describe(text)
 
@@ -124,7 +134,7 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for rows in batches:
-            for group in text_groups(rows["text"]):
+            for group in text_groups(rows["text"], GROUP_CHARS):
                 hashes = np.concatenate(list(shingle_sets(group, words)))
                 total += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         filled = np.flatnonzero(total)
@@ -150,7 +160,7 @@ def _crowded_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     @F.pandas_udf("array<bigint>")
     def first_ones(column: pd.Series) -> pd.Series:
         found = []
-        for group in text_groups(column):
+        for group in text_groups(column, GROUP_CHARS):
             for s in shingle_sets(group, words):
                 order = np.argsort(often[(s % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
                 found.append(s[order[: len(s) * (100 - percent) // 100 + 1]].view(np.int64))
@@ -252,7 +262,7 @@ def _family_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     placed = members.select("*", block.alias("block"), others.alias("other")).where((F.col("block") != F.col("other")) | (F.col("blocks") == 1))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [s for texts in text_groups(rows["text"]) for s in shingle_sets(texts, words)]
+        sets = [s for texts in text_groups(rows["text"], GROUP_CHARS) for s in shingle_sets(texts, words)]
         nodes, links = rows["node"].tolist(), []
         for group in related_sets(sets, percent):
             links += [(nodes[group[i]], nodes[group[j]]) for i, j in tree_links([sets[k] for k in group], percent)]
@@ -278,7 +288,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
     # Rows of one key may have several texts; all of them are compared.
     spoken = rows.where(F.col("text").rlike(r"[^ \t-\r]")).withColumn("hash", F.xxhash64("text"))
-    texts = written(spoken.join(involved, F.col("key") == F.col("node")).dropDuplicates(["node", "hash"]).select("node", "text"))
+    # Few texts are involved: where their ids are few enough to be sent to all tasks, only those texts are shuffled.
+    texts = written(spoken.join(broadcast_if_small(written(involved)), F.col("key") == F.col("node")).dropDuplicates(["node", "hash"]).select("node", "text"))
     links = pairs.union(_crowded_links(texts.join(crowded, "node", "left_semi"), words, percent))
     families = connected_components(links)
     families = families.union(families.select("component", "component").distinct())
