@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
-from corpus_pipeline import in_a_known_language
+from corpus_pipeline import in_a_known_language, without_repeated_lines
 from walletlens.llm import language, worker_memory
 from walletlens.llm.byte_tokens import ByteTokens
 from walletlens.llm.chat import training_windows, window_digests
@@ -263,3 +263,23 @@ def test_a_worker_drops_what_its_tasks_no_longer_use(monkeypatch):
         words.make_room()
         words.add(str(i), b"")
     assert 0 < len(words) < 9 and "8" in words
+
+
+@pytest.mark.parametrize("own", [5, 20, 60])
+def test_footers_go_however_much_of_a_page_they_fill(spark, own):
+    rng = random.Random(own)
+
+    def words(n):
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+
+    pages = [(f"s{i % 20}", f"{words(own)}\n{footer}") for footer in [words(40) for _ in range(10)] for i in range(60)]
+    article = [words(25) for _ in range(8)]
+    for i in range(60):  # copies of one article, each with three words changed
+        lines = [x.split() for x in article]
+        for _ in range(3):
+            rng.choice(lines)[rng.randrange(25)] = words(1)
+        pages.append((f"s{i % 20}", "\n".join(map(" ".join, lines))))
+    docs = spark.createDataFrame([(i, *p, "mine") for i, p in enumerate(pages)], "doc_id long, source string, text string, removed_lines string")
+    assert without_repeated_lines(spark, docs.withColumn("n_chars", F.lit(1)), "").where("removed_lines = 'mine'").count() == len(pages)
+    removed = {r["doc_id"]: r["removed_lines"] for r in without_boilerplate(docs).collect()}
+    assert [removed[i] for i in range(len(pages))] == [1] * 600 + [0] * 60

@@ -4,14 +4,15 @@ A line's spread is the number of distinct sites that hold it, where each distinc
 text counts for one site only, however often it was copied. HyperLogLog sketches
 per line merge in one aggregation; only lines whose estimate reaches the
 threshold are counted exactly. Copies with small changes spread their lines too,
-so a line is boilerplate only if the texts around it differ: each text has a
-sketch that most copies of it share, and the sketches of a line's texts must vary.
+so a line is boilerplate only if what else stands in its texts differs: the other
+lines have a sketch that most copies of a text share, and these sketches must vary.
+The line itself is left out of them, however much of a page it fills.
 All of it are built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A line on this many distinct sites is boilerplate.
@@ -23,14 +24,22 @@ MIN_VARIETY = 0.3
 
 
 def _occurrences(docs: DataFrame, key: str, site: str, text: str) -> DataFrame:
-    """A row per non-blank line: document, site, line hash, text hash and the text's sketch, its least hash of three words."""
-    words = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
+    """A row per non-blank line: document, site, line hash, text hash and the sketch of the text's other lines, their least hash of three words."""
+
+    def least(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
+
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    sketched = F.zip_with("lines", "words", lambda line, words: F.struct(least(words).alias("hash"), F.xxhash64(line).alias("line")))
+    own = F.col("lowest")[0]["line"] == F.col("line")
     return (
-        docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.col(text).alias("text"), F.split(text, r"\s+").alias("words"))
-        .select("key", "site", "text", F.xxhash64("text").alias("whole"), F.array_min(words).alias("sketch"))
-        .select("key", "site", "whole", "sketch", F.explode(F.split("text", "\n")).alias("line"))
-        .where(F.trim("line") != "")
-        .select("key", "site", "whole", "sketch", F.xxhash64(F.trim("line")).alias("line"))
+        docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.xxhash64(text).alias("whole"), F.col(text).alias("text"))
+        .select("key", "site", "whole", lines.alias("lines"))
+        .select("key", "site", "whole", "lines", F.transform("lines", lambda x: F.split(x, r"\s+")).alias("words"))
+        .select("key", "site", "whole", sketched.alias("sketched"))
+        .select("key", "site", "whole", F.col("sketched.line").alias("line"), F.slice(F.array_sort(F.array_distinct("sketched")), 1, 2).alias("lowest"))
+        .select("key", "site", "whole", "lowest", F.explode("line").alias("line"))
+        .select("key", "site", "whole", "line", F.coalesce(F.when(own, F.get("lowest", F.lit(1))["hash"]).otherwise(F.col("lowest")[0]["hash"]), F.lit(0)).alias("sketch"))
     )
 
 
@@ -50,13 +59,13 @@ def boilerplate_lines(occurrences: DataFrame, min_sites: int = MIN_SITES) -> Dat
     return counted.where((F.col("sites") >= min_sites) & (F.col("sketches") - 1 >= MIN_VARIETY * F.col("texts"))).select("line")
 
 
-def without_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source", text: str = "text", min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` with boilerplate lines cut out of ``text``, and ``removed_lines``, their number.
+def without_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source", text: str = "text", min_sites: int = MIN_SITES, count: str = "removed_lines") -> DataFrame:
+    """``docs`` with boilerplate lines cut out of ``text``, and their number in ``count``, in place of any column of that name.
 
     Every row stays, also one that loses all its lines; null texts stay null and
-    rows without a site don't add to a line's spread. Lines that make up most of
-    nearly all texts they are in can't be told from a copied text, and stay. Lines are compared without
-    surrounding blanks; blank lines stay.
+    rows without a site don't add to a line's spread. Lines that always come together and
+    make up most of their texts can't be told from a copied text, and stay. Lines are compared
+    without surrounding blanks; blank lines stay.
     """
     occurrences = _occurrences(docs, key, site, text)
     cut = (
@@ -69,6 +78,6 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "sourc
     joined = docs.join(cut, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
     removed = F.size(F.split(text, "\n")) - F.size("_kept")
     return joined.select(
-        *[F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
-        F.when(F.col("_kept").isNotNull(), removed).otherwise(0).cast("long").alias("removed_lines"),
+        *[F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns if c != count],
+        F.when(F.col("_kept").isNotNull(), removed).otherwise(0).cast("long").alias(count),
     )

@@ -37,8 +37,8 @@ from walletlens.operators.prepare import broadcast_if_small
 PARTS = 64
 #: A signature of more classes than this is common.
 COMMON = 32
-#: Sets that one task compares at a time; larger families are compared block by block.
-BLOCK = 2000
+#: Texts and characters of a block. Larger families are compared block by block, two at a time.
+BLOCK, BLOCK_CHARS = 2000, 3_000_000
 #: Characters whose n-grams a task holds at a time.
 GROUP_CHARS = 1_000_000
 #: Hash buckets in which the n-grams of crowded classes are counted.
@@ -293,7 +293,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = pairs.union(_crowded_links(texts.join(crowded, "node", "left_semi"), words, percent))
     families = connected_components(links)
     families = families.union(families.select("component", "component").distinct())
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    needed = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("chars") / BLOCK_CHARS), F.lit(1))
+    chars = texts.select("node", F.length("text").alias("chars"))
+    sizes = families.join(chars, "node", "left").groupBy("component").agg(needed.alias("blocks"))
     members = families.join(sizes, "component").select("node", F.col("component").alias("family"), "blocks")
     texts = texts.join(members, "node").select("node", "family", "blocks", "text")
     groups = connected_components(_family_links(texts, words, percent))
