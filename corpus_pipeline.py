@@ -40,7 +40,7 @@ def well_written(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that recur across sources."""
     size = F.char_length("text").cast("long")
-    return without_boilerplate(docs).withColumn("n_chars", size).select(*docs.columns)
+    return without_boilerplate(docs, count="_removed").withColumn("n_chars", size).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
