@@ -23,36 +23,42 @@ MARGIN = 0.4
 MIN_VARIETY = 0.3
 
 
-def _occurrences(docs: DataFrame, key: str, site: str, text: str) -> DataFrame:
-    """A row per non-blank line: document, site, line hash, text hash and the sketch of the text's other lines, their least hash of three words."""
+def _lines(docs: DataFrame, key: str, site: str, text: str) -> DataFrame:
+    """A row per non-blank line: document, site and line hash."""
+    lines = docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.explode(F.split(text, "\n")).alias("line"))
+    return lines.where(F.trim("line") != "").select("key", "site", F.xxhash64(F.trim("line")).alias("line"))
+
+
+def _surroundings(docs: DataFrame, site: str, text: str) -> DataFrame:
+    """A row per line of each text: site, text hash, line hash, and the sketch of the text's other lines, their least hash of three words."""
 
     def least(words: Column) -> Column:
         return F.array_min(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
 
+    sketched = F.zip_with("lines", "words", lambda line, words: F.struct(least(words).alias("hash"), line.alias("line")))
     lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.trim(x)), lambda x: x != "")
-    sketched = F.zip_with("lines", "words", lambda line, words: F.struct(least(words).alias("hash"), F.xxhash64(line).alias("line")))
-    own = F.col("lowest")[0]["line"] == F.col("line")
+    other = F.when(F.col("lowest")[0]["line"] == F.col("line"), F.get("lowest", F.lit(1))["hash"]).otherwise(F.col("lowest")[0]["hash"])
     return (
-        docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.xxhash64(text).alias("whole"), F.col(text).alias("text"))
-        .select("key", "site", "whole", lines.alias("lines"))
-        .select("key", "site", "whole", "lines", F.transform("lines", lambda x: F.split(x, r"\s+")).alias("words"))
-        .select("key", "site", "whole", sketched.alias("sketched"))
-        .select("key", "site", "whole", F.col("sketched.line").alias("line"), F.slice(F.array_sort(F.array_distinct("sketched")), 1, 2).alias("lowest"))
-        .select("key", "site", "whole", "lowest", F.explode("line").alias("line"))
-        .select("key", "site", "whole", "line", F.coalesce(F.when(own, F.get("lowest", F.lit(1))["hash"]).otherwise(F.col("lowest")[0]["hash"]), F.lit(0)).alias("sketch"))
+        docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("whole"), F.col(text).alias("text"))
+        .where("site is not null")
+        .select("site", "whole", lines.alias("texts"))
+        .select("site", "whole", F.transform("texts", lambda x: F.xxhash64(x)).alias("lines"), F.transform("texts", lambda x: F.split(x, " ")).alias("words"))
+        .select("site", "whole", "lines", F.slice(F.array_sort(F.array_distinct(sketched)), 1, 2).alias("lowest"))
+        .select("site", "whole", "lowest", F.explode("lines").alias("line"))
+        .select("site", "whole", "line", F.coalesce(other, F.lit(0)).alias("sketch"))
     )
 
 
-def boilerplate_lines(occurrences: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def boilerplate_lines(lines: DataFrame, surroundings: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of the lines on at least ``min_sites`` sites in texts that differ.
 
     A text on several sites counts for the one whose hash with the text is least,
     so that texts with the same sites don't all count for the same one.
     """
-    spread = occurrences.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(8))).alias("sites"))
+    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(8))).alias("sites"))
     wide = spread.where(F.col("sites") >= min_sites * (1 - MARGIN)).select("line")
     chosen = F.min(F.struct(F.xxhash64("site", "whole").alias("order"), "site"))["site"]
-    texts = occurrences.where("site is not null").join(wide, "line", "left_semi").groupBy("line", "sketch", "whole").agg(chosen.alias("site"))
+    texts = surroundings.join(wide, "line", "left_semi").groupBy("line", "sketch", "whole").agg(chosen.alias("site"))
     counted = texts.groupBy("line").agg(
         F.countDistinct("site").alias("sites"), F.countDistinct("sketch").alias("sketches"), F.count("*").alias("texts")
     )
@@ -67,10 +73,10 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "sourc
     make up most of their texts can't be told from a copied text, and stay. Lines are compared
     without surrounding blanks; blank lines stay.
     """
-    occurrences = _occurrences(docs, key, site, text)
+    lines = _lines(docs, key, site, text)
     cut = (
-        occurrences.select("key", "line")
-        .join(boilerplate_lines(occurrences, min_sites), "line", "left_semi")
+        lines.select("key", "line")
+        .join(boilerplate_lines(lines, _surroundings(docs, site, text), min_sites), "line", "left_semi")
         .groupBy(F.col("key").alias("_key"))
         .agg(F.collect_set("line").alias("_cut"))
     )

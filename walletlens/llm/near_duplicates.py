@@ -6,7 +6,7 @@
    the same n-grams in both; a signature is the content of one part.
 3. Classes with many signatures that are common everywhere, such as those of a passage
    in many texts, are compared by their rarest n-grams in place of signatures.
-4. Classes that may be similar form families. In a family, the sets are ordered
+4. Classes that may be similar form families. In a family, sets of similar sizes are ordered
    alike and stored in a prefix tree; each set walks it once, shares the overlap
    of common prefixes, and leaves subtrees that can't reach the threshold.
 
@@ -256,7 +256,7 @@ def related_sets(sets: list[np.ndarray], percent: int) -> list[list[int]]:
 
 
 def _family_links(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) inside families; ``members`` has node, family, blocks (of the family) and text."""
+    """Links (a, b) inside families; ``members`` has node, family, pool, blocks (of the pool) and text."""
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     placed = members.select("*", block.alias("block"), others.alias("other")).where((F.col("block") != F.col("other")) | (F.col("blocks") == 1))
@@ -269,7 +269,7 @@ def _family_links(members: DataFrame, words: int, percent: int) -> DataFrame:
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return placed.select("family", *pair, "node", "text").groupBy("family", "low", "high").applyInPandas(compare, "a bigint, b bigint")
+    return placed.select("family", "pool", *pair, "node", "text").groupBy("family", "pool", "low", "high").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -283,7 +283,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     sets = written(rows.select("key", _described(F.col("text"), words, percent).alias("set")).select("key", "set.*"))
     signatures = [F.any_value(c).alias(c) for c in ("near", "near_spare", "far", "far_spare")]
-    classes = written(sets.where("content is not null and key is not null").groupBy("content").agg(F.min("key").alias("node"), *signatures))
+    classes = written(sets.where("content is not null and key is not null").groupBy("content").agg(F.min("key").alias("node"), F.any_value("n_shingles").alias("n_shingles"), *signatures))
     pairs, crowded = map(written, _candidates(classes))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
     # Rows of one key may have several texts; all of them are compared.
@@ -293,11 +293,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = pairs.union(_crowded_links(texts.join(crowded, "node", "left_semi"), words, percent))
     families = connected_components(links)
     families = families.union(families.select("component", "component").distinct())
+    # Similar sets are in one class of sizes or in two neighbouring ones: each pair of them is a pool.
+    firsts = F.lit(_size_classes(percent)).cast("array<bigint>")
+    own = F.size(F.filter(firsts, lambda first: first <= F.col("n_shingles")))
+    classed = families.join(classes.select("node", own.alias("own")).distinct(), "node")
+    placed = classed.select("node", F.col("component").alias("family"), "own", F.explode(F.array("own", F.col("own") - 1)).alias("pool"))
+    chars = texts.groupBy("node").agg(F.sum(F.length("text")).alias("chars"))
     needed = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("chars") / BLOCK_CHARS), F.lit(1))
-    chars = texts.select("node", F.length("text").alias("chars"))
-    sizes = families.join(chars, "node", "left").groupBy("component").agg(needed.alias("blocks"))
-    members = families.join(sizes, "component").select("node", F.col("component").alias("family"), "blocks")
-    texts = texts.join(members, "node").select("node", "family", "blocks", "text")
+    pools = placed.join(chars, "node").groupBy("family", "pool").agg(needed.alias("blocks"), F.min("own").alias("least"), F.count("*").alias("sets"))
+    members = placed.select("node", "family", "pool").distinct().join(pools.where("least = pool and sets > 1").drop("least", "sets"), ["family", "pool"])
+    texts = texts.join(members, "node").select("node", "family", "pool", "blocks", "text")
     groups = connected_components(_family_links(texts, words, percent))
     grouped = classes.select("content", "node").join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     return sets.join(grouped, "content", "left").select(
