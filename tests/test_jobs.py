@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import duckdb_frame
 from walletlens.operators.prepare import union_transactions
 from walletlens.plans import jobs, quality, reference_sql, reports
-from walletlens.sources.payments import PAYMENT_COLUMNS, load_tables
+from walletlens.sources.payments import PAYMENT_COLUMNS, PAYMENT_SCHEMA, load_tables
 
 
 def test_payment_table_rerun_and_quarantine_cover_the_distinct_rows(spark, odd, scratch_dir):
@@ -75,3 +75,27 @@ def test_report_run_counts_match_each_report(spark, small, scratch_dir):
         assert n == len(duckdb_frame(reference_sql(name), small)), name
     again = {r["report"]: r["row_count"] for r in reports.analysis_report_run(spark, small, scratch_dir).collect()}
     assert again == counts
+
+
+def _deliver(spark, folder, rows):
+    """Write made-up deliveries (id, day loaded, amount) as the export of 2019; that of 2020 is empty."""
+    full = [(i, 1, 1, 1, dt.datetime(2019, 1, 1), amount, None, None, dt.datetime.fromisoformat(day)) for i, day, amount in rows]
+    for name, part in (("payments_2019", full), ("payments_2020", [])):
+        spark.createDataFrame(part, PAYMENT_SCHEMA).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    for name in ("scenario_dim", "status_dim"):
+        spark.range(0).select(F.lit(1).cast("long" if name[1] == "c" else "int").alias(f"{name[:-4]}_id")).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_corrected_and_withdrawn_deliveries_leave_a_compacted_base(spark, scratch_dir):
+    folder, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+
+    def merged(rows):
+        _deliver(spark, folder, rows)
+        found = jobs.merge_payment_loads(spark, folder, output_dir=out, compact_after=2)
+        return sorted((r["transaction_id"], r["charged_amount"]) for r in found.collect())
+
+    rows = [(1, "2019-01-05", 10), (1, "2019-02-05", 11), (2, "2019-02-06", 20), (3, "2019-03-01", 30)]
+    assert merged(rows) == [(1, 11), (2, 20), (3, 30)]
+    assert merged([rows[0], (2, "2019-02-06", 21), rows[3]]) == [(1, 10), (2, 21), (3, 30)]
+    assert merged([rows[0], rows[3]]) == [(1, 10), (3, 30)]
+    assert merged(rows) == [(1, 11), (2, 20), (3, 30)]

@@ -101,9 +101,9 @@ def quality_counts(
     """Per export: raw rows, repeats, missing keys, orphan and unknown codes,
     odd amounts, ids in several distinct rows, rows of another year.
 
-    One shuffle: raw rows are grouped into distinct rows carrying their number
-    of copies (combined map-side), and every count is a weighted sum over
-    those; re-delivered ids are counted from the same distinct rows.
+    Raw rows are grouped into distinct rows carrying their number of copies
+    (combined map-side), these into one narrow row of sums per id, and those into one
+    row per export. An export without rows has zeros.
     """
     known_scenarios = broadcast_if_small(scenarios.select(F.col("scenario_id").alias("_known_scenario")).distinct())
     known_statuses = broadcast_if_small(statuses.select(F.col("status_id").alias("_known_status")).distinct())
@@ -131,34 +131,20 @@ def quality_counts(
     def copies_where(cond):
         return F.sum(F.when(cond, F.col("_copies")).otherwise(0)).cast("long")
 
-    per_table = distinct_rows.groupBy("source_table").agg(
-        F.sum("_copies").cast("long").alias("total_rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("repeat_rows"),
-        *[copies_where(F.col(c).isNull()).alias(f"null_{c}") for c in (*REQUIRED_KEYS, "charged_amount")],
-        copies_where(F.col("_orphan")).alias("orphan_scenario_rows"),
-        copies_where(F.col("_unknown")).alias("unknown_status_rows"),
-        copies_where(F.col("charged_amount") <= 0).alias("nonpositive_amount_rows"),
-        copies_where(F.col("_wrong_year")).alias("wrong_year_rows"),
-    )
-    repeated = (
-        distinct_rows.where(F.col("transaction_id").isNotNull())
-        .groupBy("source_table", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("source_table")
-        .agg(F.count(F.lit(1)).alias("repeated_ids"))
-    )
-    return per_table.join(repeated, "source_table", "left").select(
-        "source_table",
-        "total_rows",
-        "repeat_rows",
-        *[f"null_{c}" for c in (*REQUIRED_KEYS, "charged_amount")],
-        "orphan_scenario_rows",
-        "unknown_status_rows",
-        "nonpositive_amount_rows",
-        F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
-        "wrong_year_rows",
-    )
+    counts = {
+        "total_rows": F.sum("_copies"),
+        "repeat_rows": F.sum(F.col("_copies") - 1),
+        **{f"null_{c}": copies_where(F.col(c).isNull()) for c in (*REQUIRED_KEYS, "charged_amount")},
+        "orphan_scenario_rows": copies_where(F.col("_orphan")),
+        "unknown_status_rows": copies_where(F.col("_unknown")),
+        "nonpositive_amount_rows": copies_where(F.col("charged_amount") <= 0),
+        "repeated_ids": F.when(F.col("transaction_id").isNotNull() & (F.count("*") > 1), 1).otherwise(0),
+        "wrong_year_rows": copies_where(F.col("_wrong_year")),
+    }
+    per_id = distinct_rows.groupBy("source_table", "transaction_id").agg(*[c.alias(n) for n, c in counts.items()])
+    per_table = per_id.groupBy("source_table").agg(*[F.sum(n).alias(n) for n in counts])
+    names = scenarios.sparkSession.range(1).select(F.explode(F.lit(list(exports))).alias("source_table"))
+    return names.join(per_table, "source_table", "left").select("source_table", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in counts])
 
 
 def orphan_scenarios(stacked: DataFrame, scenarios: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from walletlens.operators import rfm
@@ -96,7 +97,7 @@ def build_payment_table(spark: SparkSession, data_dir: str, output_dir: str | No
     balanced = valid.hint("rebalance", "txn_year", "txn_month")
     balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("txn_year", "txn_month").parquet(out)
     write_quarantine(spark, data_dir, f"{out}_quarantine")
-    return spark.read.schema(PAYMENT_SCHEMA).parquet(out).select(*PAYMENT_COLUMNS, "txn_year", "txn_month")
+    return spark.read.schema(valid.schema).parquet(out)
 
 
 def invalid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +123,8 @@ def quarantine_invalid_payments(spark: SparkSession, data_dir: str, output_dir:
 
 # --- stored RFM profiles ----------------------------------------------------
 
+SNAPSHOT = "as_of date, customer_id bigint, recency int, frequency bigint, monetary decimal(38,1), rfm_score string, segment string"
+
 
 def customer_rfm_profile(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, output_dir: str | None = None
@@ -132,8 +135,7 @@ def customer_rfm_profile(
     metrics = materialize(rfm.rfm_metrics(card_successes(load_tables(spark, data_dir)), as_of))
     profile = rfm.rfm_profile(metrics).select(*rfm.PROFILE_COLUMNS).withColumn("as_of", F.lit(as_of))
     _overwrite_partitions(profile, out, "as_of")
-    stored = spark.read.parquet(out).where(F.col("as_of") == F.lit(as_of))
-    return stored.select(*rfm.PROFILE_COLUMNS, F.col("as_of").cast("date").alias("as_of"))
+    return spark.read.schema(profile.schema).parquet(out).where(F.col("as_of") == F.lit(as_of))
 
 
 def rfm_monthly_snapshots(
@@ -174,10 +176,8 @@ def rfm_monthly_snapshots(
                 "as_of", "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment"
             )
             _overwrite_partitions(profiles.hint("rebalance", "as_of"), out, "as_of")
-    result = spark.read.parquet(out).where(F.col("as_of").isin(wanted))
-    return result.select(
-        F.col("as_of").cast("date").alias("as_of"), "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment"
-    )
+    stored = spark.read.schema(SNAPSHOT).parquet(out).where(F.col("as_of").isin(wanted))
+    return stored.select("as_of", "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment")
 
 
 # --- incremental merge of deliveries ----------------------------------------
@@ -216,6 +216,9 @@ def merge_payment_loads(
     then appends the batch key and a checksum of its deliveries to a commit
     log.  A restart merges every load period whose deliveries aren't those last
     committed, so deliveries that land late in an old period are merged too.
+    A delivery that was corrected or withdrawn in the exports leaves the current
+    state: if its period is already part of a compacted base, the next base is
+    built from all stored batches instead of the last base.
     The current state is the latest
     version per id over the committed batches: merge-on-read, so a batch
     never rewrites data of other batches.
@@ -235,14 +238,21 @@ def merge_payment_loads(
     # One row per load period: bounded by the calendar, not by the data.
     periods = deliveries.groupBy(_batch_key(batch_unit).alias("batch")).agg(_checksum(*PAYMENT_COLUMNS).alias("checksum"))
     committed = _committed(spark, log)
-    for key, checksum in sorted((r["batch"], r["checksum"]) for r in periods.collect()):
+    found = {r["batch"]: r["checksum"] for r in periods.collect()}
+    withdrawn = {key: None for key, checksum in committed.items() if checksum and key not in found}
+    _, pending = _pending_batches(spark, base)
+    uncompacted = set() if pending is None else {r["batch"] for r in pending.collect()}
+    for key, checksum in sorted((found | withdrawn).items()):
         if committed.get(key) == checksum:
             continue
-        batch = latest_versions(deliveries.where(_batch_range(key, batch_unit))).withColumn("batch", F.lit(key))
-        _overwrite_partitions(batch, target, "batch")
+        if checksum:
+            batch = latest_versions(deliveries.where(_batch_range(key, batch_unit))).withColumn("batch", F.lit(key))
+            _overwrite_partitions(batch, target, "batch")
         entry = spark.createDataFrame([(key, checksum, dt.datetime.now())], "batch string, checksum string, committed_at timestamp")
         entry.write.mode("append").parquet(log)
-        if compact_after and _batches_since_compaction(spark, base) >= compact_after:
+        if committed.get(key) and key not in uncompacted:
+            _compact(spark, base, afresh=True)
+        elif compact_after and _batches_since_compaction(spark, base) >= compact_after:
             _compact(spark, base)
     return _current_state(spark, base)
 
@@ -252,12 +262,12 @@ def _committed(spark: SparkSession, log: str) -> dict[str, str]:
     entries = _read_or_none(spark, log)
     if entries is None:
         return {}
-    newest = entries.groupBy("batch").agg(F.max_by("checksum", "committed_at").alias("checksum"))
+    newest = entries.groupBy("batch").agg(F.max(F.struct("committed_at", "checksum"))["checksum"].alias("checksum"))
     return {r["batch"]: r["checksum"] for r in newest.collect()}
 
 
 def _pending_batches(spark: SparkSession, base: str) -> tuple[str | None, DataFrame | None]:
-    """Name of the newest compacted base and the keys of batches committed since."""
+    """Name of the newest compacted base and the keys of batches committed since, without withdrawn ones."""
     compactions = _read_or_none(spark, f"{base}/compactions")
     name, since = compactions.agg(F.max_by("name", "compacted_at"), F.max("compacted_at")).first() if compactions is not None else (None, None)
     committed = _read_or_none(spark, f"{base}/commits")
@@ -265,7 +275,13 @@ def _pending_batches(spark: SparkSession, base: str) -> tuple[str | None, DataFr
         return name, None
     if since is not None:
         committed = committed.where(F.col("committed_at") > F.lit(since))
-    return name, committed.select("batch").distinct()
+    return name, _live(committed)
+
+
+def _live(entries: DataFrame) -> DataFrame:
+    """Keys of the batches whose last commit holds deliveries."""
+    last = entries.groupBy("batch").agg(F.max(F.struct("committed_at", "checksum"))["checksum"].alias("checksum"))
+    return last.where("checksum is not null").select("batch")
 
 
 def _batches_since_compaction(spark: SparkSession, base: str) -> int:
@@ -273,16 +289,16 @@ def _batches_since_compaction(spark: SparkSession, base: str) -> int:
     return 0 if keys is None else keys.count()
 
 
-def _current_state(spark: SparkSession, base: str) -> DataFrame:
+def _current_state(spark: SparkSession, base: str, afresh: bool = False) -> DataFrame:
     """Latest version per id: the compacted base plus the committed batches
-    after it.  The batch keys are one row per load period, so the semi-join
+    after it, or all committed batches (``afresh``).  The batch keys are one row per load period, so the semi-join
     broadcasts a calendar-sized table."""
-    name, keys = _pending_batches(spark, base)
+    name, keys = (None, _live(spark.read.parquet(f"{base}/commits"))) if afresh else _pending_batches(spark, base)
     parts = []
     if name is not None:
         parts.append(spark.read.parquet(f"{base}/compacted/{name}").select(*PAYMENT_COLUMNS))
     if keys is not None:
-        stored = spark.read.parquet(f"{base}/target").withColumn("batch", F.col("batch").cast("string"))
+        stored = spark.read.schema(T.StructType([*PAYMENT_SCHEMA.fields, T.StructField("batch", T.StringType())])).parquet(f"{base}/target")
         parts.append(stored.join(F.broadcast(keys), "batch", "left_semi").select(*PAYMENT_COLUMNS))
     if not parts:
         return spark.createDataFrame([], PAYMENT_SCHEMA).select(*PAYMENT_COLUMNS)
@@ -292,10 +308,10 @@ def _current_state(spark: SparkSession, base: str) -> DataFrame:
     return latest_versions(state)
 
 
-def _compact(spark: SparkSession, base: str) -> None:
+def _compact(spark: SparkSession, base: str, afresh: bool = False) -> None:
     """Write the current state as the new base, then log it; a crash before
     the log entry leaves the old base in use."""
     name = uuid4().hex
-    _current_state(spark, base).write.parquet(f"{base}/compacted/{name}")
+    _current_state(spark, base, afresh).write.parquet(f"{base}/compacted/{name}")
     entry = spark.createDataFrame([(name, dt.datetime.now())], "name string, compacted_at timestamp")
     entry.write.mode("append").parquet(f"{base}/compactions")
