@@ -36,7 +36,7 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{output_root(spark)}/walletlens/{tag}/{job}"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
     (
         df.write.mode("overwrite")
@@ -134,7 +134,7 @@ def customer_rfm_profile(
     out = output_dir or job_dir(spark, data_dir, "customer_rfm_profile")
     metrics = materialize(rfm.rfm_metrics(card_successes(load_tables(spark, data_dir)), as_of))
     profile = rfm.rfm_profile(metrics).select(*rfm.PROFILE_COLUMNS).withColumn("as_of", F.lit(as_of))
-    _overwrite_partitions(profile, out, "as_of")
+    overwrite_partitions(profile, out, "as_of")
     return spark.read.schema(profile.schema).parquet(out).where(F.col("as_of") == F.lit(as_of))
 
 
@@ -175,7 +175,7 @@ def rfm_monthly_snapshots(
             profiles = snapshot_profiles(daily, group).select(
                 "as_of", "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment"
             )
-            _overwrite_partitions(profiles.hint("rebalance", "as_of"), out, "as_of")
+            overwrite_partitions(profiles.hint("rebalance", "as_of"), out, "as_of")
     stored = spark.read.schema(SNAPSHOT).parquet(out).where(F.col("as_of").isin(wanted))
     return stored.select("as_of", "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment")
 
@@ -247,7 +247,7 @@ def merge_payment_loads(
             continue
         if checksum:
             batch = latest_versions(deliveries.where(_batch_range(key, batch_unit))).withColumn("batch", F.lit(key))
-            _overwrite_partitions(batch, target, "batch")
+            overwrite_partitions(batch, target, "batch")
         entry = spark.createDataFrame([(key, checksum, dt.datetime.now())], "batch string, checksum string, committed_at timestamp")
         entry.write.mode("append").parquet(log)
         if committed.get(key) and key not in uncompacted:
