@@ -1,6 +1,6 @@
 """Nearest neighbours by largest inner product, over a graph grown by NN-descent.
 
-Vectors lie in blocks of about a thousand that are close to each other. Every
+Vectors lie in blocks of about four thousand that are close to each other. Every
 vector knows its nearest ones so far. A round joins these lists with the lists
 of the vectors they name; the blocks that hold neighbours of most neighbours are
 compared with the vector next, and its list keeps the best.
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from walletlens.llm.staging import written
 
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 4000
 MOST_PIVOTS = 1024
 FOUND = "vec_id long, near array<struct<distance: double, vec_id: long, block: long>>"
 
