@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from walletlens.functions.calendar import month_start
 
 
-def _latest_first(tie: Sequence[str]) -> list[Column]:
+def latest_first(tie: Sequence[str]) -> list[Column]:
     """Ascending order of versions: the last loaded first, then by ``tie``, nulls last."""
     seconds = F.hour("loaded_at") * 3600 + F.minute("loaded_at") * 60 + F.date_part(F.lit("SECOND"), "loaded_at")
     newest = [(-F.datediff("loaded_at", F.lit("1970-01-01"))).alias("day"), (-seconds).alias("second")]
@@ -22,7 +22,7 @@ def last_versions(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
 
     A minimum over structs, so repeated deliveries shrink before the shuffle.
     """
-    order = F.struct(*_latest_first(tie)).alias("order")
+    order = F.struct(*latest_first(tie)).alias("order")
     best = rows.groupBy(*keys).agg(F.min(F.struct(order, F.struct(*columns).alias("row"))).alias("best"))
     return best.select(*keys, "best.row.*")
 
