@@ -4,6 +4,7 @@ no single-partition window over customers."""
 
 from __future__ import annotations
 
+from walletlens.operators.sketches import approx_distinct
 from walletlens.plans import approx, cohorts, rfm, trends
 
 
@@ -87,3 +88,9 @@ def test_dominant_account_join_is_split_at_run_time(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_sketches_are_exact_for_small_groups_and_close_for_large_ones(spark):
+    rows = spark.range(200_000).selectExpr("id % 2 as big", "if(id % 2 = 1, id, id % 9000) as customer", "cast(null as long) as nobody")
+    found = {r[0]: r[1:] for r in rows.union(rows).groupBy("big").agg(approx_distinct("customer"), approx_distinct("nobody")).collect()}
+    assert found[0] == (4500, 0) and abs(found[1][0] - 100_000) < 4000

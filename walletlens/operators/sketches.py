@@ -1,9 +1,8 @@
 """Approximate operators for very large inputs.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``), one small
-  register array per group, merged map-side.  Groups whose estimate is small
-  are recounted exactly, so small counts are exact while large ones carry the
-  sketch's error (relative standard deviation 1% by default).
+* Distinct counts use theta sketches: the smallest hashes of each group, merged
+  map-side. A group with fewer values than the sketch has room for is counted
+  exactly; larger counts carry a relative standard deviation below 1%.
 * RFM tiers come from approximate quantiles: each tier boundary becomes a value
   threshold, so no rank is ever computed and no table is joined back.
 """
@@ -12,45 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.operators.rfm import RANK_SPECS, TIER_CUTS, segment_of
 
-# Estimates up to this value are replaced by exact counts.  It is far above
-# any count a 1%-error sketch could report for a true count of 100.
-EXACT_BELOW_ESTIMATE = 200
+#: Binary logarithm of the hashes that a sketch keeps: up to 16,384 values are counted exactly.
+SKETCH_SIZE = 14
 
 
-def approx_distinct(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = EXACT_BELOW_ESTIMATE,
-) -> DataFrame:
-    """Estimated distinct non-null ``value`` per group of the ``keys`` columns.
-
-    Groups estimated at ``exact_below`` or fewer are recounted exactly; only
-    their rows take part in that second, small aggregation.  The planner
-    picks the semi-join strategy: adaptive execution broadcasts the list of
-    small groups when it turns out small, without a separate size check.
-    """
-    keys = list(keys)
-    estimate = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_estimate"))
-    small = estimate.where(F.col("_estimate") <= exact_below).select(*keys)
-    exact = (
-        rows.select(*keys, value)
-        .join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct(value).alias("_exact"))
-    )
-    return (
-        estimate.join(exact, keys, "left")
-        .withColumn(out, F.coalesce("_exact", "_estimate").cast("long"))
-        .drop("_estimate", "_exact")
-    )
+def approx_distinct(value: str, size: int = SKETCH_SIZE) -> Column:
+    """Estimated distinct non-null values of a group, exact up to ``2 ** size``. One pass, with at most ``8 * 2 ** size`` bytes a group."""
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, size)), F.lit(0)).cast("long")
 
 
 def _kth_smallest_level(k: int, m: int) -> float:

@@ -1,8 +1,7 @@
 """Approximate reports for fast dashboards over very large inputs.
 
-None of them de-duplicates whole rows: exact repeats cannot change a set of
-customers, and the one exact row count (``row_count``) is taken over
-distinct rows.
+Whole rows are de-duplicated only for the exact ``row_count``: repeats cannot
+change a set of customers.
 """
 
 from __future__ import annotations
@@ -10,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.functions.calendar import month_start, months_crossed, report_week
+from walletlens.functions.calendar import report_week
 from walletlens.operators import sketches
-from walletlens.operators.prepare import UTILITY_PRODUCTS, scope_transactions, stack_exports, successful_transactions
+from walletlens.operators.cohorts import cohort_cells, retained_counts
+from walletlens.operators.prepare import UTILITY_PRODUCTS, scope_transactions, successful_transactions
 from walletlens.plans.rfm import AS_OF, card_metrics
 from walletlens.sources.payments import load_tables
 from walletlens.sources.storage import materialize
@@ -26,41 +26,32 @@ def approx_weekly_active_customers(spark: SparkSession, data_dir: str) -> DataFr
         report_week("transaction_time").alias("week_number"),
         "customer_id",
     )
-    return sketches.approx_distinct(rows, ["year", "week_number"], "customer_id", "approx_customers")
+    return rows.groupBy("year", "week_number").agg(sketches.approx_distinct("customer_id").alias("approx_customers"))
 
 
 def approx_monthly_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact successful rows and estimated distinct paying customers per month."""
-    t = load_tables(spark, data_dir)
     month = [
         F.year("transaction_time").cast("int").alias("year"),
         F.month("transaction_time").cast("int").alias("month"),
     ]
-    row_counts = successful_transactions(*t.exports).groupBy(*month).agg(F.count(F.lit(1)).alias("row_count"))
-    raw = stack_exports(*(e.where(F.col("status_id") == 1) for e in t.exports)).select(*month, "customer_id")
-    customers = sketches.approx_distinct(raw, ["year", "month"], "customer_id", "approx_customers")
-    return row_counts.join(customers, ["year", "month"], "left").select("year", "month", "row_count", "approx_customers")
+    return successful_transactions(*load_tables(spark, data_dir).exports).groupBy(*month).agg(
+        F.count(F.lit(1)).alias("row_count"), sketches.approx_distinct("customer_id").alias("approx_customers")
+    )
 
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated two-year Telco Card retention counts per cohort month and offset.
 
-    The first payment of each customer is a grouped minimum; the cell counts
-    are sketches, and the cohort size is the cell count at the first offset.
+    Telling a customer's first month takes one shuffle by customer, after which each
+    customer stands once in a cell. Plain counts are then cheaper than sketches, and exact.
     """
     t = load_tables(spark, data_dir)
-    rows = scope_transactions(t.exports, t.scenarios, sub_categories="Telco Card", deduplicate=False).where(
-        F.col("customer_id").isNotNull()
-    )
-    firsts = rows.groupBy(F.col("customer_id").alias("_customer")).agg(F.min("transaction_time").alias("_first"))
-    cells = rows.join(firsts, F.col("customer_id") == F.col("_customer")).select(
-        month_start("_first").alias("cohort_month"),
-        months_crossed("_first", "transaction_time").alias("subsequent_month"),
-        "customer_id",
+    rows = scope_transactions(t.exports, t.scenarios, sub_categories="Telco Card", deduplicate=False)
+    counts = retained_counts(cohort_cells(rows.where("customer_id is not null")), "cohort_month", "subsequent_month")
+    return counts.select(
+        "cohort_month", "subsequent_month", F.col("retained_users").alias("approx_retained"), F.col("original_users").alias("approx_original")
     )
-    counts = sketches.approx_distinct(cells, ["cohort_month", "subsequent_month"], "customer_id", "approx_retained")
-    base = counts.where(F.col("subsequent_month") == 0).select("cohort_month", F.col("approx_retained").alias("approx_original"))
-    return counts.join(base, "cohort_month", "left").select("cohort_month", "subsequent_month", "approx_retained", "approx_original")
 
 
 def approx_rfm_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
