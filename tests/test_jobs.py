@@ -99,3 +99,18 @@ def test_corrected_and_withdrawn_deliveries_leave_a_compacted_base(spark, scratc
     assert merged([rows[0], (2, "2019-02-06", 21), rows[3]]) == [(1, 10), (2, 21), (3, 30)]
     assert merged([rows[0], rows[3]]) == [(1, 10), (3, 30)]
     assert merged(rows) == [(1, 11), (2, 20), (3, 30)]
+
+
+def test_a_merge_reads_only_new_and_changed_files(spark, scratch_dir):
+    data, out = f"{scratch_dir}/a b", f"{scratch_dir}/out"
+    _deliver(spark, data, [(1, "2019-01-05", 10), (2, "2019-02-05", 20)])
+    jobs.merge_payment_loads(spark, data, output_dir=out)
+    read = spark.read.parquet(f"{out}/files").count()
+    jobs.merge_payment_loads(spark, data, output_dir=out)
+    assert spark.read.parquet(f"{out}/files").count() == read
+    full = [(3, 1, 1, 1, dt.datetime(2019, 1, 1), 30, None, None, dt.datetime(2019, 2, 6))]
+    spark.createDataFrame(full, PAYMENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{data}/payments_2020.parquet")
+    state = jobs.merge_payment_loads(spark, data, output_dir=out)
+    assert {(r["transaction_id"], r["charged_amount"]) for r in state.collect()} == {(1, 10), (2, 20), (3, 30)}
+    assert spark.read.parquet(f"{out}/files").count() > read
+    assert spark.read.parquet(f"{out}/commits").groupBy("batch").count().where("count > 1").first()["batch"] == "2019-02"

@@ -25,7 +25,7 @@ from walletlens.operators import rfm
 from walletlens.operators.prepare import stack_exports
 from walletlens.operators.quality import REQUIRED_KEYS, latest_versions
 from walletlens.plans.rfm import AS_OF, card_successes, snapshot_profiles
-from walletlens.sources.payments import PAYMENT_COLUMNS, PAYMENT_SCHEMA, load_tables
+from walletlens.sources.payments import EXPORT_YEARS, PAYMENT_COLUMNS, PAYMENT_SCHEMA, load_tables
 from walletlens.sources.storage import materialize, output_root
 
 
@@ -235,10 +235,10 @@ def merge_payment_loads(
     target, log = f"{base}/target", f"{base}/commits"
     t = load_tables(spark, data_dir)
     deliveries = stack_exports(*t.exports).where(F.col("transaction_id").isNotNull())
-    # One row per load period: bounded by the calendar, not by the data.
-    periods = deliveries.groupBy(_batch_key(batch_unit).alias("batch")).agg(_checksum(*PAYMENT_COLUMNS).alias("checksum"))
     committed = _committed(spark, log)
-    found = {r["batch"]: r["checksum"] for r in periods.collect()}
+    # One row per load period: bounded by the calendar, not by the data.
+    periods = _file_checksums(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in EXPORT_YEARS], f"{base}/files", batch_unit)
+    found = {r["batch"]: r["checksum"] for r in periods.groupBy("batch").agg(F.sum("part").cast("string").alias("checksum")).collect()}
     withdrawn = {key: None for key, checksum in committed.items() if checksum and key not in found}
     _, pending = _pending_batches(spark, base)
     uncompacted = set() if pending is None else {r["batch"] for r in pending.collect()}
@@ -257,6 +257,33 @@ def merge_payment_loads(
     return _current_state(spark, base)
 
 
+FILE_CHECKSUMS = "file_path string, file_size bigint, file_modification_time timestamp, unit string, batch string, part decimal(38,0)"
+
+
+def _file_checksums(spark: SparkSession, exports: list[str], table: str, batch_unit: str) -> DataFrame:
+    """Checksum of every load period's deliveries in each file of ``exports``.
+
+    They are kept under ``table``, so a run reads only files that are new or changed
+    since. A file without deliveries has a row without a period.
+    """
+    version = ["file_path", "file_size", "file_modification_time"]
+    # Lists the files without reading them. ``file_path`` is encoded as an address, ``path`` isn't.
+    files = spark.read.format("binaryFile").load(exports).select("path", *[f"_metadata.{c}" for c in version])
+    known = _read_or_none(spark, table)
+    known = spark.createDataFrame([], FILE_CHECKSUMS) if known is None else known.where(F.col("unit") == batch_unit)
+    unread = files.join(known, version, "left_anti").persist()
+    paths = [r["path"] for r in unread.collect()]
+    if paths:
+        rows = spark.read.schema(PAYMENT_SCHEMA).parquet(*paths).where("transaction_id is not null")
+        parts = rows.groupBy(F.col("_metadata.file_path").alias("file_path"), _batch_key(batch_unit).alias("batch")).agg(
+            F.sum(F.xxhash64(*PAYMENT_COLUMNS).cast("decimal(38,0)")).cast("decimal(38,0)").alias("part")
+        )
+        unread.join(parts, "file_path", "left").select(*version, F.lit(batch_unit).alias("unit"), "batch", "part").write.mode("append").parquet(table)
+    unread.unpersist()
+    stored = spark.read.schema(FILE_CHECKSUMS).parquet(table) if paths else known
+    return stored.where((F.col("unit") == batch_unit) & F.col("batch").isNotNull()).join(files, version, "left_semi")
+
+
 def _committed(spark: SparkSession, log: str) -> dict[str, str]:
     """Checksum of each load period as last committed."""
     entries = _read_or_none(spark, log)
