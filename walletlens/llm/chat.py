@@ -16,8 +16,9 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.llm.byte_tokens import byte_tokens
@@ -55,17 +56,30 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 500) -> Itera
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
 
 
-def _windows(turns: Iterator[tuple[str, str]], vocabulary: bytes, budget: int, history: int) -> Iterator[tuple]:
-    """Windows of one conversation: number, repeated turns, text, loss spans, tokens."""
-    tokens = byte_tokens(vocabulary)
+def _marked(role: str, text: str) -> str:
+    return f"{_TURN}{escape(role)}{_TEXT}{escape(text)}{_END}"
+
+
+def turn_tokens(role: Column, text: Column, vocabulary: bytes) -> Column:
+    """Tokens of a turn as it is written into a window."""
+
+    @F.pandas_udf("long")
+    def count(roles: pd.Series, texts: pd.Series) -> pd.Series:
+        tokens = byte_tokens(vocabulary)
+        return pd.Series([len(tokens.encode(_marked(*turn))) for turn in zip(roles, texts, strict=True)], dtype="int64")
+
+    return count(role, text)
+
+
+def _windows(turns: Iterator[tuple[str, str, int]], budget: int, history: int) -> Iterator[tuple]:
+    """Windows of one conversation, given role, text and tokens of its turns: number, repeated turns, text, loss spans, tokens."""
     system: list[tuple[str, str, int]] = []
     past: list[tuple[str, str, int]] = []
     number, more = 0, True
     while more:
         chunk = []
-        for role, text in turns:
-            written = f"{_TURN}{escape(role)}{_TEXT}{escape(text)}{_END}"
-            chunk.append((role, written, len(tokens.encode(written))))
+        for role, text, tokens in turns:
+            chunk.append((role, _marked(role, text), tokens))
             if len(chunk) == CHUNK:
                 break
         more = len(chunk) == CHUNK
@@ -99,17 +113,19 @@ def training_windows(turns: DataFrame, vocabulary: bytes, budget: int = 1024, hi
     assistant texts. Turns are never cut: one that is longer than the budget
     has a longer window. Turns with equal numbers follow role and text; nulls count
     as empty text and come first; rows without conv_id form one conversation.
-    A conversation is read as a stream, so its length isn't bounded by memory.
+    A conversation is read as a stream, so its length isn't bounded by memory. Its turns
+    are tokenised where they lie, by many tasks; one task then only puts them together.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
     columns = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
-    ordered = turns.select("conv_id", "turn", *columns).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    counted = turns.select("conv_id", "turn", *columns).withColumn("tokens", turn_tokens(F.col("role"), F.col("text"), vocabulary))
+    ordered = counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (
             (conv, *window)
             for conv, rows in groupby(_rows(batches), key=itemgetter(0))
-            for window in _windows(((r[2], r[3]) for r in rows), vocabulary, budget, history)
+            for window in _windows((r[2:] for r in rows), budget, history)
         )
         integer = pa.int64()
         types = [integer, integer, integer, pa.string(), pa.list_(pa.list_(integer)), integer]
