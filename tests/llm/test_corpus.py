@@ -129,6 +129,20 @@ def test_packing_holds_every_token_once(docs, texts):
     assert all(n <= 64 and n & (n - 1) == 0 for n in sizes.values())
 
 
+@pytest.mark.parametrize("files", [1, 12])
+def test_like_documents_share_sequences_however_the_files_are_split(spark, files):
+    rng = random.Random(5)
+    # Made-up subjects: each has 30 words of its own among 30 that all share.
+    words = [["".join(rng.choice("bdfklmnprst") + rng.choice("aeiou") for _ in range(4)) for _ in range(30)] for _ in range(9)]
+    rows = [(i, " ".join(rng.choice(words[i % 8] + words[8]) for _ in range(60))) for i in range(480)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(files)
+    sequences = {}
+    for r in packed_sequences(docs, tokenizer_bytes(None, "byte_bpe_50k.json")).collect():
+        sequences.setdefault(r["sequence_id"], []).append(r["doc_id"] % 8)
+    same = sum(max(map(s.count, s)) for s in sequences.values())
+    assert same >= 0.85 * sum(map(len, sequences.values()))
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rows = [(i, f"s{i % 8}", f"own {i} start\nAll rights reserved\nown {i} end") for i in range(40)]
     rows += [(100 + i, f"s{i % 8}", "a copied text\nwith two lines") for i in range(40)] + [(None, None, None), (200, "s1", "")]
