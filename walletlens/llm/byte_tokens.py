@@ -1,4 +1,4 @@
-"""Token ids of a byte-level BPE vocabulary, remembered by word."""
+"""Token ids of a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ import re
 import numpy as np
 import tiktoken
 
-from walletlens.llm.worker_memory import Remembered, kept
+from walletlens.llm.worker_memory import kept
 
 #: How byte-level vocabularies of this family cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLANKS = re.compile(r"\s\s")
 #: Runs of blanks that are cut out by hand: the pattern's lookahead fails on very long ones.
 _LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
@@ -36,30 +35,14 @@ class ByteTokens:
         self._ranks, self._special_ids, self._whole = ranks, special, None
         self._coder = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self._words = Remembered()
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text``; strings of special tokens become those tokens.
-
-        Merges never cross a space between two words, so words are encoded once.
-        """
+        """Ids of ``text``; strings of special tokens become those tokens."""
         if run := _LONG_BLANKS.search(text):
             return self._around(text, run)
         if self._special.search(text):
             return np.array(self._coder.encode(text, allowed_special="all"), dtype=np.uint32)
-        if _BLANKS.search(text) or text[:1] == " " or text[-1:] == " ":
-            return np.array(self._coder.encode_ordinary(text), dtype=np.uint32)
-        first, *words = text.split(" ")
-        known = self._words
-        known.make_room()
-        parts = [np.array(self._coder.encode_ordinary(first), dtype=np.uint32).tobytes()]
-        for w in words:
-            ids = known.get(w)
-            if ids is None:
-                ids = np.array(self._coder.encode_ordinary(f" {w}"), dtype=np.uint32).tobytes()
-                known.add(w, ids)
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), dtype=np.uint32)
+        return np.array(self._coder.encode_ordinary(text), dtype=np.uint32)
 
     def _around(self, text: str, run: re.Match[str] | None) -> np.ndarray:
         """Ids of a text with long runs of blanks. Each is one piece, without its last blank if more text follows."""
