@@ -24,7 +24,7 @@ from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.fingerprints import likeness, text_fingerprints
 from walletlens.llm.language import language_of, reference_texts
 from walletlens.llm.line_spread import without_boilerplate
-from walletlens.llm.near_duplicates import near_duplicate_groups, tree_links
+from walletlens.llm.near_duplicates import _crowded_links, near_duplicate_groups, tree_links
 from walletlens.llm.neighbour_graph import nearest_vectors, neighbour_index
 from walletlens.llm.packing import packed_sequences
 from walletlens.llm.piece_codec import decode_pieces, encode_pieces
@@ -106,6 +106,14 @@ def test_near_duplicates_among_texts_with_a_common_passage(spark):
     assert [r["component_id"] for r in sorted(rows)] == _groups(made, 5, 80) == [*range(45), *range(8)]
 
 
+def test_a_common_passage_alone_links_no_texts(spark):
+    passage = " ".join(f"shared{i}" for i in range(40))
+    own = [" ".join(f"own{t}x{i}" for i in range(120)) for t in range(20)]
+    rows = [(t, f"{passage} {words}") for t, words in enumerate(own)] + [(99, f"{passage} {own[7]} end")]
+    links = _crowded_links(spark.createDataFrame(rows, "node long, text string"), 5, 80)
+    assert [tuple(r) for r in links.collect()] == [(7, 99)]
+
+
 def test_tree_links_connect_what_all_pairs_connect():
     rng = random.Random(3)
     base = [[rng.choice("abcdefgh") + rng.choice("xyz") for _ in range(30)] for _ in range(5)]

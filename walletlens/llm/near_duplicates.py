@@ -41,8 +41,6 @@ COMMON = 32
 BLOCK, BLOCK_CHARS = 2000, 3_000_000
 #: Characters whose n-grams a task holds at a time.
 GROUP_CHARS = 1_000_000
-#: Hash buckets in which the n-grams of crowded classes are counted.
-BUCKETS = 1 << 20
 
 
 @lru_cache(maxsize=4)
@@ -128,45 +126,34 @@ def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.select("a", "b"), commons.where("commons > spare").select("node").distinct()
 
 
-def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """How many n-grams of ``texts`` fall into each of ``BUCKETS`` hash buckets."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS, dtype=np.int64)
-        for rows in batches:
-            for group in text_groups(rows["text"], GROUP_CHARS):
-                hashes = np.concatenate(list(shingle_sets(group, words)))
-                total += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        filled = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": filled, "n": total[filled]})
-
-    counted = texts.select("text").mapInPandas(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = np.array(counted.where(F.col("n") > COMMON).collect(), dtype=np.int64).reshape(-1, 2)
-    often = np.zeros(BUCKETS, dtype=np.int64)
-    often[found[:, 0]] = found[:, 1]
-    return often
-
-
 def _crowded_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar classes among the crowded ones.
 
     With all n-grams in one order, two similar sets share one among the first
-    (100 - ``percent``)% of each. Frequent ones come last, so a passage of many texts
-    links only texts that hold little else. All sets with such an n-gram in common
-    are linked with the smallest of them.
+    (100 - ``percent``)% of each. Those of one text only come first and frequent ones
+    last, so a passage of many texts links only texts that hold little else. Odd hashes
+    come after all even ones: few texts need them, so half of the n-grams are counted.
+    All sets with such an n-gram in common are linked with the smallest of them.
     """
-    often = _frequencies(texts, words)
 
-    @F.pandas_udf("array<bigint>")
-    def first_ones(column: pd.Series) -> pd.Series:
-        found = []
+    @F.pandas_udf("spare int, ngrams array<bigint>")
+    def counted_ones(column: pd.Series) -> pd.DataFrame:
+        spare, found = [], []
         for group in text_groups(column, GROUP_CHARS):
             for s in shingle_sets(group, words):
-                order = np.argsort(often[(s % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
-                found.append(s[order[: len(s) * (100 - percent) // 100 + 1]].view(np.int64))
-        return pd.Series(found, dtype=object)
-
-    firsts = written(texts.select("node", first_ones("text").alias("firsts"))).select("node", F.explode("firsts").alias("ngram"))
+                first = len(s) * (100 - percent) // 100 + 1
+                odd = s % np.uint64(2) == 1
+                even = s[~odd]
+                found.append(np.concatenate([even, s[odd][: max(0, first - len(even))]]).view(np.int64))
+                spare.append(len(found[-1]) - first)
+        return pd.DataFrame({"spare": pd.Series(spare, dtype="int32"), "ngrams": pd.Series(found, dtype=object)})
+
+    counted = texts.select("node", counted_ones("text").alias("set")).select("node", "set.spare", F.explode("set.ngrams").alias("ngram"))
+    often = counted.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1")
+    # Texts of one node with equal spares count together, which only keeps more.
+    shared = counted.join(often, "ngram").groupBy("node", "spare").agg(F.sort_array(F.collect_list(F.struct("n", "ngram"))).alias("shared"))
+    firsts = shared.where(F.size("shared") > F.col("spare")).select("node", F.explode(F.slice("shared.ngram", F.lit(1), F.size("shared") - F.col("spare"))).alias("ngram"))
+    firsts = written(firsts)
     lowest = firsts.groupBy("ngram").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     return firsts.join(lowest, "ngram").where("a < node").select("a", F.col("node").alias("b")).distinct()
 
