@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import duckdb_frame
 from walletlens.operators.prepare import union_transactions
+from walletlens.operators.quality import latest_versions
 from walletlens.plans import jobs, quality, reference_sql, reports
 from walletlens.sources.payments import PAYMENT_COLUMNS, PAYMENT_SCHEMA, load_tables
 
@@ -26,6 +27,17 @@ def test_payment_table_rerun_and_quarantine_cover_the_distinct_rows(spark, odd,
     assert quarantine.where(F.col("reason") == "").count() == 0
 
 
+def test_merging_shuffles_only_ids_of_several_batches(spark, monkeypatch):
+    at = dt.datetime(2019, 1, 1)
+    row = lambda i, day: (i, 7, 1, 1, at, 100, "web", None, at + dt.timedelta(days=day))
+    state = spark.createDataFrame([row(1, 0), row(2, 0), row(2, 40), row(3, 40)], PAYMENT_SCHEMA)
+    compared = []
+    monkeypatch.setattr(jobs, "latest_versions", lambda rows: compared.append(rows.count()) or latest_versions(rows))
+    merged = jobs._merged(state)
+    assert sorted((r["transaction_id"], r["loaded_at"].month) for r in merged.collect()) == [(1, 1), (2, 2), (3, 2)]
+    assert compared == [2]
+
+
 def test_merge_equals_latest_version_and_resumes(spark, odd, scratch_dir):
     merged = jobs.merge_payment_loads(spark, odd, output_dir=scratch_dir)
     latest = quality.latest_payment_version(spark, odd)

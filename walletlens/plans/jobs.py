@@ -332,7 +332,20 @@ def _current_state(spark: SparkSession, base: str, afresh: bool = False) -> Data
     state = parts[0]
     for part in parts[1:]:
         state = state.unionByName(part)
-    return latest_versions(state)
+    return _merged(state)
+
+
+#: Ids delivered in several batches that are sent to every task; with more of them, all rows are shuffled.
+MOST_REPEATED_IDS = 5_000_000
+
+
+def _merged(state: DataFrame) -> DataFrame:
+    """Latest version per id. Most ids stand in one batch only: their rows stay where they are, and only the others are shuffled."""
+    repeated = materialize(state.groupBy("transaction_id").count().where("count > 1").select("transaction_id"))
+    if repeated.count() > MOST_REPEATED_IDS:
+        return latest_versions(state)
+    single = state.join(F.broadcast(repeated), "transaction_id", "left_anti").select(*PAYMENT_COLUMNS)
+    return single.unionByName(latest_versions(state.join(F.broadcast(repeated), "transaction_id", "left_semi").select(*PAYMENT_COLUMNS)))
 
 
 def _compact(spark: SparkSession, base: str, afresh: bool = False) -> None:
