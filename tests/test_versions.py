@@ -7,9 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from walletlens.operators import cube
+from walletlens.operators.prepare import successful_transactions
 from walletlens.operators.versions import close_restatements, repeated_payments
 from walletlens.plans import versions
-from walletlens.sources.payments import PAYMENT_SCHEMA
+from walletlens.sources.payments import PAYMENT_SCHEMA, load_tables
 
 START = dt.datetime(2020, 3, 1, 9, 5)
 
@@ -50,6 +52,13 @@ def test_a_correction_is_taken_back_at_the_close_that_knows_it(spark, scratch_di
     assert close_restatements(deliveries.limit(0)).collect() == []
 
 
+def test_cube_shuffles_customers_before_they_are_counted_for_all_totals(spark, small):
+    tables = load_tables(spark, small)
+    plan = cube.payment_cube(successful_transactions(*tables.exports), tables.scenarios)._jdf.queryExecution().executedPlan().toString()
+    by_customer = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "customer_id" in line.split("hashpartitioning(")[1]]
+    assert by_customer and not any("period" in line or "hash#" in line for line in by_customer)
+
+
 def test_stored_summaries_are_replaced(spark, small, scratch_dir):
     for job in (versions.month_close_restatements, versions.payment_cube):
         out = f"{scratch_dir}/{job.__name__}"
