@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 from corpus_pipeline import in_a_known_language, without_repeated_lines
-from walletlens.llm import language, worker_memory
+from walletlens.llm import language, neighbour_graph, worker_memory
 from walletlens.llm.byte_tokens import ByteTokens
 from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.fingerprints import likeness, text_fingerprints
@@ -246,6 +246,18 @@ def test_neighbours_equal_comparing_all(spark):
     assert {r["vec_id"] for r in few} == {1, 2} and neighbour_index(table.where("false")) is None
 
 
+def test_neighbours_are_found_whatever_the_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "BLOCK_ROWS", 400)
+    rng = np.random.default_rng(1)
+    made = rng.normal(size=(3000, 24)) * rng.lognormal(0, 1, (3000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in nearest_vectors(neighbour_index(table), table.where("vec_id % 50 = 0")).collect():
+        scores = np.delete(made @ made[r["query_id"]], r["query_id"])
+        hits += r["score"] >= np.sort(scores)[-20] - 1e-9
+    assert hits >= 0.97 * 20 * 60
+
+
 @pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x\n" + "\n" * 20_000 + "y <|endoftext|>", " " * 15_000 + "\u3000\t" * 9000 + "\x1cw"])
 def test_long_runs_of_blanks_are_encoded_as_the_library_does(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

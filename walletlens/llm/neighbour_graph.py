@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 from walletlens.llm.staging import written
 
 BLOCK_ROWS = 4000
+#: Vectors compared with a block at once: their distances are held in memory.
+VISITORS = 500
 MOST_PIVOTS = 1024
 FOUND = "vec_id long, near array<struct<distance: double, vec_id: long, block: long>>"
 
@@ -59,19 +61,39 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.c_[vectors, np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))]
 
 
-def _blocks(pivots: np.ndarray, parts: np.ndarray, longest: float, n: int) -> Column:
-    """The blocks of the ``n`` pivots nearest to ``vector``. The vector's hash picks one part of a large cell."""
+def _blocks(pivots: np.ndarray, parts: np.ndarray, longest: float | None, n: int) -> Column:
+    """The ``n`` blocks nearest to ``vector``, its own first.
+
+    A large cell has several blocks, dealt by hash, and all of them are as near.
+    Queries (``longest`` is None) are not lifted: their nearest cells are those of the largest products.
+    """
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def nearest(vectors: pd.Series, hashes: pd.Series) -> pd.Series:
         if vectors.empty:
             return pd.Series([], dtype=object)
-        cells = np.argsort(-_lifted(np.stack(vectors), longest) @ pivots.T, axis=1, kind="stable")[:, :n]
-        return pd.Series(list(cells * 2**32 + hashes.to_numpy()[:, None] % parts[cells]))
+        rows = np.stack(vectors)
+        products = rows @ pivots[:, :-1].T if longest is None else _lifted(rows, longest) @ pivots.T
+        cells = np.argsort(-products, axis=1, kind="stable")[:, :n]
+        found = [[c << 32 | (h + i) % size for c, size in zip(near, sizes) for i in range(min(size, n))][:n]
+                 for near, sizes, h in zip(cells.tolist(), parts[cells].tolist(), hashes.tolist())]
+        return pd.Series(found, dtype=object)
 
     return nearest("vector", F.xxhash64("vector"))
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _most_named(named: pd.Series, seen: pd.Series, n: pd.Series) -> pd.Series:
+    """The ``n`` blocks that stand most often in ``named`` and not in ``seen``."""
+
+    def choose(blocks: np.ndarray, known: np.ndarray, most: int) -> np.ndarray:
+        values, counts = np.unique(blocks, return_counts=True)
+        new = ~np.isin(values, known)
+        return values[new][np.argsort(-counts[new], kind="stable")[:most]]
+
+    return pd.Series([choose(*row) for row in zip(named, seen, n)], dtype=object)
+
+
 def _compare(batches: Iterator[pa.RecordBatch], keep: int, longest: float | None) -> Iterator[pa.RecordBatch]:
     """The ``keep`` nearest members of a block for each visitor. Rows come by block, its members first."""
     current, members, names = None, [], []
@@ -93,18 +115,20 @@ def _compare(batches: Iterator[pa.RecordBatch], keep: int, longest: float | None
             if not members:
                 continue
             members, names = [np.concatenate(members)], [np.concatenate(names)]
-            distance = -(vectors[start:end] @ members[0].T)
-            if longest is not None:
-                distance[ids[start:end, None] == names[0]] = np.inf
-            best = np.argpartition(distance, min(keep, distance.shape[1]) - 1, axis=1)[:, :keep]
-            distance = np.take_along_axis(distance, best, 1)
-            real = np.isfinite(distance)
-            near = pa.StructArray.from_arrays(
-                [pa.array(distance[real]), pa.array(names[0][best][real]), pa.array(np.full(real.sum(), current))],
-                ["distance", "vec_id", "block"],
-            )
-            offsets = pa.array(np.r_[0, real.sum(1).cumsum()], pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(ids[start:end]), pa.ListArray.from_arrays(offsets, near)], ["vec_id", "near"])
+            for at in range(start, end, VISITORS):
+                last = min(at + VISITORS, end)
+                distance = -(vectors[at:last] @ members[0].T)
+                if longest is not None:
+                    distance[ids[at:last, None] == names[0]] = np.inf
+                best = np.argpartition(distance, min(keep, distance.shape[1]) - 1, axis=1)[:, :keep]
+                distance = np.take_along_axis(distance, best, 1)
+                real = np.isfinite(distance)
+                near = pa.StructArray.from_arrays(
+                    [pa.array(distance[real]), pa.array(names[0][best][real]), pa.array(np.full(real.sum(), current))],
+                    ["distance", "vec_id", "block"],
+                )
+                offsets = pa.array(np.r_[0, real.sum(1).cumsum()], pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at:last]), pa.ListArray.from_arrays(offsets, near)], ["vec_id", "near"])
 
 
 def _visit(visitors: DataFrame, places: DataFrame, keep: int, longest: float | None) -> DataFrame:
@@ -133,15 +157,13 @@ def _descend(
     )
     total = moving = state.count()
     while moving > settled * total:
-        links = (graph or state).select(
-            F.col("vec_id").alias("link"), F.transform("near", lambda x: x["block"]).alias("next")
-        )
-        asked = state.where("changed").select("vec_id", "seen", F.explode("near.vec_id").alias("link"))
-        beyond = asked.join(links, "link").select("vec_id", F.array_except("next", "seen").alias("next")).where("size(next) > 0")
-        votes = beyond.repartition("vec_id").select("vec_id", F.explode("next").alias("block")).groupBy("vec_id", "block").count()
-        order = Window.partitionBy("vec_id").orderBy(F.desc("count"), "block")
-        chosen = votes.withColumn("place", F.row_number().over(order)).where(F.col("place") <= blocks)
-        chosen = written(chosen.groupBy("vec_id").agg(F.collect_list("block").alias("blocks")))
+        links = (graph or state).select(F.col("vec_id").alias("link"), F.array_distinct("near.block").alias("next"))
+        asked = state.where("changed").select("vec_id", F.explode("near.vec_id").alias("link"))
+        named = asked.join(links, "link").groupBy("vec_id").agg(F.flatten(F.collect_list("next")).alias("named"))
+        chosen = named.join(state.select("vec_id", "seen"), "vec_id").select("vec_id", _most_named("named", "seen", F.lit(blocks)).alias("blocks"))
+        chosen = written(chosen.where(F.size("blocks") > 0))
+        if chosen.isEmpty():
+            break
         found = _visit(visitors.select("vec_id", "vector").join(chosen, "vec_id"), places, keep, longest)
         both = state.select("vec_id", "near", "seen", F.lit(True).alias("old")).union(
             found.select("vec_id", "near", F.lit(None), F.lit(False))
@@ -194,9 +216,8 @@ def nearest_vectors(index: NeighbourIndex, queries: DataFrame, k: int = 20, pool
         raise ValueError("k must be smaller than the index's copies and the pool")
     length = index.pivots.shape[1] - 1
     asked = written(usable_vectors(queries).where(F.size("vector") == length))
-    longest = float(np.linalg.norm(index.pivots[0]))
     distinct = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
-    distinct = written(distinct.withColumn("blocks", _blocks(index.pivots, index.parts, longest, 3)))
+    distinct = written(distinct.withColumn("blocks", _blocks(index.pivots, index.parts, None, blocks)))
     found = _descend(distinct, index.places, index.graph, pool, None, blocks, 0.0)
     best = found.select("vec_id", F.explode("near").alias("near")).select(
         F.col("vec_id").alias("asked"), F.col("near.vec_id").alias("vec_id"), (-F.col("near.distance")).alias("score")
