@@ -258,6 +258,15 @@ def test_neighbours_are_found_whatever_the_lengths(spark, monkeypatch):
     assert hits >= 0.97 * 20 * 60
 
 
+def test_byte_tokens_equal_the_library_on_mixed_characters():
+    vocabulary = tokenizer_bytes(None, "byte_bpe_50k.json")
+    ours, library = ByteTokens(vocabulary), Tokenizer.from_str(vocabulary.decode())
+    rng, characters = np.random.default_rng(5), [*" \n\t\r\u3000aBé日9'sdmtlvre.!?", "<|endoftext|>"]
+    for size in rng.integers(1, 14, 2000):
+        text = "".join(rng.choice(characters, size))
+        assert ours.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x\n" + "\n" * 20_000 + "y <|endoftext|>", " " * 15_000 + "\u3000\t" * 9000 + "\x1cw"])
 def test_long_runs_of_blanks_are_encoded_as_the_library_does(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -10,10 +10,12 @@ import tiktoken
 
 from walletlens.llm.worker_memory import kept
 
-#: How byte-level vocabularies of this family cut a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level vocabularies of this family cut a text before merging. Words and numbers are
+#: matched without steps back, which gives the same pieces sooner.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Runs of blanks that are cut out by hand: the pattern's lookahead fails on very long ones.
-_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+LONG = 10_000
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 
 
 def _bytes_by_character() -> dict[str, int]:
@@ -34,15 +36,12 @@ class ByteTokens:
         ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self._ranks, self._special_ids, self._whole = ranks, special, None
         self._coder = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``; strings of special tokens become those tokens."""
-        if run := _LONG_BLANKS.search(text):
+        if len(text) >= LONG and (run := _LONG_BLANKS.search(text)):
             return self._around(text, run)
-        if self._special.search(text):
-            return np.array(self._coder.encode(text, allowed_special="all"), dtype=np.uint32)
-        return np.array(self._coder.encode_ordinary(text), dtype=np.uint32)
+        return self._coder.encode_to_numpy(text, allowed_special="all")
 
     def _around(self, text: str, run: re.Match[str] | None) -> np.ndarray:
         """Ids of a text with long runs of blanks. Each is one piece, without its last blank if more text follows."""
