@@ -247,15 +247,15 @@ def test_neighbours_equal_comparing_all(spark):
 
 
 def test_neighbours_are_found_whatever_the_lengths(spark, monkeypatch):
-    monkeypatch.setattr(neighbour_graph, "BLOCK_ROWS", 400)
-    rng = np.random.default_rng(1)
-    made = rng.normal(size=(3000, 24)) * rng.lognormal(0, 1, (3000, 1))
+    monkeypatch.setattr(neighbour_graph, "BLOCK_ROWS", 200)
+    centres = np.eye(8)
+    centres[7] = 100 * (centres[0] + centres[7])  # far longer than the others, and the best for the first group
+    made = np.repeat(centres, 200, axis=0) + np.random.default_rng(1).normal(size=(1600, 8)) / 100
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
-    hits = 0
-    for r in nearest_vectors(neighbour_index(table), table.where("vec_id % 50 = 0")).collect():
-        scores = np.delete(made @ made[r["query_id"]], r["query_id"])
-        hits += r["score"] >= np.sort(scores)[-20] - 1e-9
-    assert hits >= 0.97 * 20 * 60
+    found = nearest_vectors(neighbour_index(table), table.where("vec_id in (0, 50, 100)")).collect()
+    for query in (0, 50, 100):
+        best = np.sort(made @ made[query])[::-1][:20]
+        assert np.allclose([r["score"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query], best, atol=1e-9)
 
 
 def test_byte_tokens_equal_the_library_on_mixed_characters():
