@@ -28,7 +28,7 @@ from walletlens.llm.near_duplicates import _crowded_links, near_duplicate_groups
 from walletlens.llm.neighbour_graph import nearest_vectors, neighbour_index
 from walletlens.llm.packing import packed_sequences
 from walletlens.llm.piece_codec import decode_pieces, encode_pieces
-from walletlens.llm.pieces import tokenizer_bytes
+from walletlens.llm.pieces import WordMemory, tokenizer_bytes
 from walletlens.llm.quality import fit_quality, good_given_votes, quality_score
 from walletlens.llm.shingles import shingle_sets
 from walletlens.llm.token_counts import prefix_token_counts, token_budget
@@ -60,6 +60,7 @@ def test_pieces_and_counts_equal_the_library(docs, texts):
         assert r["ids"] == library.encode(text) and r["back"] == text
         assert r["budget"]["n_tokens"] == len(r["ids"])
         assert len(r["counts"]) == len(text)
+        assert r["budget"]["fitting_chars"] == max((i for i, n in enumerate(r["counts"], 1) if n <= 10), default=0)
         for end in {1, len(text) // 2, len(text)} - {0}:
             if end <= len(text):
                 assert r["counts"][end - 1] == len(library.encode(text[:end]))
@@ -308,6 +309,15 @@ def test_a_worker_drops_what_its_tasks_no_longer_use(monkeypatch):
     assert 0 < len(words) < 9 and "8" in words
 
 
+def test_a_worker_finds_rare_words_once():
+    found = []
+    memory = WordMemory(lambda words: ((found.append(w) or w, 1) for w in words))
+    rare = [f"w{i}" for i in range(300_000)]
+    for _ in range(2):
+        memory.learn([rare])
+    assert len(found) == len(rare)
+
+
 @pytest.mark.parametrize("own", [5, 20, 60])
 def test_footers_go_however_much_of_a_page_they_fill(spark, own):
     rng = random.Random(own)

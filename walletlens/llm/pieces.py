@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import compress, filterfalse
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -21,6 +23,8 @@ SPACE = "▁"
 _SPACED = re.compile(r" ( *[^ ]+| *$)")
 #: Pairs of pieces of which a worker remembers whether they stay apart.
 PAIRS = 150_000
+#: Bytes in which a worker remembers words. Rare words are many: with less room, most are found again and again.
+WORDS = 200_000_000
 #: Fewer words than this of one length are cheaper one by one.
 _FEW = 40
 _BASE, _MIX, _HIGH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(44)
@@ -161,6 +165,8 @@ class PieceRules:
                 if start == end - 1:
                     codes = np.where(codes < 0, points[start, open_].astype(np.int64) + len(self.pieces), codes)
                 hit = np.flatnonzero(codes >= 0)
+                if not len(hit):
+                    continue
                 hit = hit[self._all_apart(last[start, open_[hit]], codes[hit])]
                 last[end, open_[hit]] = codes[hit]
                 lengths[end, open_[hit]] = end - start
@@ -170,29 +176,39 @@ class PieceRules:
         return last[1:], lengths[1:]
 
     def _tables(self, words: Iterable[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-        """``_table`` for words of any lengths, which start with a space, in groups of one length."""
+        """``_table`` for words of any lengths, with a space in front of each, in groups of one length."""
         by_length: dict[int, list[str]] = {}
         for w in words:
             by_length.setdefault(len(w), []).append(w)
         for group in by_length.values():
             for at in range(0, len(group), 50_000):
                 part = group[at : at + 50_000]
-                spaced = [w.replace(" ", SPACE) for w in part]
+                spaced = [f"{SPACE}{w}".replace(" ", SPACE) for w in part]
                 if len(part) >= _FEW:
                     yield part, *self._table(spaced)
                 else:
                     for w, s in zip(part, spaced, strict=True):
                         yield [w], *(np.array(x)[:, None] for x in self._one(s))
 
-    def prefix_counts(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with the token count of its every prefix, as unsigned 32-bit integers."""
+    def _counts(self, words: Iterable[str]) -> Iterator[tuple[list[str], np.ndarray]]:
+        """Words of one length and the token count of their every prefix, a row for each prefix."""
         for part, last, lengths in self._tables(words):
             points = last - len(self.pieces)
             tokens = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
             counts = np.zeros((len(last) + 1, len(part)), dtype=np.uint32)
             for end in range(1, len(last) + 1):
                 counts[end] = counts[end - lengths[end - 1], np.arange(len(part))] + tokens[end - 1]
-            yield from _rows(part, counts[1:])
+            yield part, counts[1:]
+
+    def prefix_counts(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with the token count of its every prefix, as unsigned 32-bit integers."""
+        for part, counts in self._counts(words):
+            yield from _rows(part, counts)
+
+    def token_totals(self, words: Iterable[str]) -> Iterator[tuple[str, int]]:
+        """Each word with its token count."""
+        for part, counts in self._counts(words):
+            yield from zip(part, counts[-1].tolist(), strict=True)
 
     def encoded(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its token ids, as 32-bit integers, read back along the last pieces."""
@@ -203,13 +219,13 @@ class PieceRules:
                 steps.append(np.where(end > 0, last[end - 1, every], -1))
                 end = np.where(end > 0, end - lengths[end - 1, every], 0)
             codes = np.array(steps[::-1])
-            if codes.max() < size:
-                for (word, ids), n in zip(_rows(part, codes.astype(np.int32)), (codes >= 0).sum(axis=0).tolist(), strict=True):
-                    yield word, ids[len(ids) - 4 * n :]
-            else:
-                for word, row in zip(part, codes.T.tolist(), strict=True):
-                    ids = [i for c in row if c >= 0 for i in ([c] if c < size else [self.byte_ids[b] for b in chr(c - size).encode()])]
-                    yield word, np.array(ids, dtype=np.int32).tobytes()
+            plain = codes.max(axis=0) < size
+            sizes = (4 * (codes[:, plain] >= 0).sum(axis=0)).tolist()
+            for (word, ids), n in zip(_rows(list(compress(part, plain)), codes[:, plain].astype(np.int32)), sizes, strict=True):
+                yield word, ids[len(ids) - n :]
+            for word, row in zip(compress(part, ~plain), codes[:, ~plain].T.tolist(), strict=True):
+                ids = [i for c in row if c >= 0 for i in ([c] if c < size else [self.byte_ids[b] for b in chr(c - size).encode()])]
+                yield word, array("i", ids).tobytes()
 
 
 def _rows(words: list[str], columns: np.ndarray) -> Iterator[tuple[str, bytes]]:
@@ -221,15 +237,14 @@ def _rows(words: list[str], columns: np.ndarray) -> Iterator[tuple[str, bytes]]:
 class WordMemory:
     """What a worker has found for words."""
 
-    def __init__(self, find: Callable[[Iterable[str]], Iterator[tuple[str, bytes]]]) -> None:
-        self._find, self.found = find, Remembered()
+    def __init__(self, find: Callable[[Iterable[str]], Iterator[tuple[str, bytes | int]]]) -> None:
+        self._find, self.found = find, Remembered(WORDS)
 
-    def learn(self, texts: Iterable[list[str]]) -> dict[str, bytes]:
+    def learn(self, texts: Iterable[list[str]]) -> dict[str, bytes | int]:
         """Values of all segments of ``texts``, by segment."""
         self.found.make_room()
-        new = {w for t in texts for w in t if w not in self.found}
-        for w, value in self._find(f" {w}" for w in new):
-            self.found.add(w[1:], value)
+        for w, value in self._find(filterfalse(self.found.__contains__, set().union(*texts))):
+            self.found.add(w, value)
         return self.found
 
 
@@ -238,6 +253,6 @@ def piece_rules(model: bytes) -> PieceRules:
 
 
 def word_memory(model: bytes, kind: str) -> WordMemory:
-    """This worker's memory of ``prefix_counts`` or ``encoded``."""
+    """This worker's memory of ``prefix_counts``, ``token_totals`` or ``encoded``."""
     rules = piece_rules(model)
     return kept((kind, model), lambda: WordMemory(getattr(rules, kind)))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from walletlens.llm.pieces import segments, word_memory
+from walletlens.llm.pieces import PieceRules, piece_rules, segments, word_memory
 from walletlens.llm.text_groups import text_groups
 
 
@@ -45,6 +45,19 @@ def prefix_token_counts(text: Column, model: bytes) -> Column:
     return count(text)
 
 
+def _fitting(words: list[str], before: np.ndarray, limit: int, rules: PieceRules) -> int:
+    """Length of the longest prefix with at most ``limit`` tokens, from the tokens before each segment.
+
+    Only the segment in which the prefix ends needs the counts of its own prefixes.
+    """
+    for i in range(int(np.searchsorted(before, limit)) - 1, -1, -1):
+        _, counts = next(rules.prefix_counts([words[i]]))
+        within = np.flatnonzero(np.frombuffer(counts, np.uint32) <= limit - before[i])
+        if len(within):
+            return sum(map(len, words[:i])) + i + int(within[-1])
+    return 0
+
+
 def token_budget(text: Column, model: bytes, limit: int) -> Column:
     """Struct of ``n_tokens`` and ``fitting_chars``, the length of the longest prefix with at most ``limit`` tokens.
 
@@ -53,20 +66,15 @@ def token_budget(text: Column, model: bytes, limit: int) -> Column:
 
     @F.pandas_udf("n_tokens bigint, fitting_chars bigint")
     def measure(column: pd.Series) -> pd.DataFrame:
-        rows, memory = [], word_memory(model, "prefix_counts")
+        rules = piece_rules(model)
+        rows, memory = [], word_memory(model, "token_totals")
         for texts in text_groups(column.fillna("")):
             split = [segments(t) if t else [] for t in texts]
-            known = memory.learn(split)
-            last = np.fromiter((int.from_bytes(known[w][-4:], "little") for w in chain.from_iterable(split)), np.int64)
-            starts = np.cumsum([0, *map(len, split)])
-            sums = np.concatenate([[0], np.cumsum(last)])
-            totals = sums[starts[1:]] - sums[starts[:-1]]
-            for t, s, n in zip(texts, split, totals.tolist(), strict=True):
-                fits = len(t)
-                if n > limit:
-                    within = np.flatnonzero(_counts([known[w] for w in s]) <= limit)
-                    fits = int(within[-1]) + 1 if len(within) else 0
-                rows.append((n, fits))
+            known, starts = memory.learn(split), np.cumsum([0, *map(len, split)])
+            sums = np.cumsum(np.fromiter(chain([0], map(known.__getitem__, chain.from_iterable(split))), np.int64, starts[-1] + 1))
+            for t, s, at, end in zip(texts, split, starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+                n = int(sums[end] - sums[at])
+                rows.append((n, len(t) if n <= limit else _fitting(s, sums[at:end] - sums[at], limit, rules)))
         return pd.DataFrame(rows, columns=["n_tokens", "fitting_chars"])
 
     return measure(text)

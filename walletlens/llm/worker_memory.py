@@ -34,7 +34,7 @@ def kept(key: Hashable, make: Callable[[], T]) -> T:
 
 
 class Remembered(dict):
-    """Bytes found for words, up to about ``limit`` bytes of memory; then it starts anew."""
+    """Bytes or numbers found for words, up to about ``limit`` bytes of memory; then it starts anew."""
 
     #: Memory of an entry besides its characters and bytes.
     ENTRY = 190
@@ -49,6 +49,6 @@ class Remembered(dict):
             self.clear()
             self._size = 0
 
-    def add(self, word: str, value: bytes) -> None:
-        self._size += self.ENTRY + len(word) + len(value)
+    def add(self, word: str, value: bytes | int) -> None:
+        self._size += self.ENTRY + len(word) + (len(value) if isinstance(value, bytes) else 0)
         self[word] = value
