@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from walletlens.llm.pieces import SPACE, piece_rules, segments, word_memory
 from walletlens.llm.text_groups import list_column, strings, text_groups
 
-#: Characters whose words a task holds at a time.
-GROUP_CHARS = 1_000_000
+#: Characters whose words a task holds at a time. New words of one length advance together, so few at a time cost more.
+GROUP_CHARS = 3_000_000
 
 
 def _encoded(column: pa.Array, model: bytes) -> Iterator[tuple[str, np.ndarray]]:
