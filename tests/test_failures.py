@@ -41,6 +41,8 @@ def test_late_rows_and_corrections_change_streaks(spark, scratch_dir):
         spark.createDataFrame(rows, PAYMENT_SCHEMA).write.mode("append").parquet(landing)
         query = failures.start_failure_streaks(payment_stream(spark, landing), statuses, table, f"{scratch_dir}/progress")
         query.processAllAvailable()
+        # State would hold every payment in memory.
+        assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
         query.stop()
         assert {tuple(r) for r in failures.read_failure_streaks(spark, table).collect()} == _expected(i)
 

@@ -1,9 +1,9 @@
 """A current list of customers whose payments keep failing, from deliveries in any order.
 
-Every payment's last version is kept as streaming state. A micro-batch stores the
-outcomes that it changed and works out anew the streaks of the customers who had,
-or now have, one of these payments. Both tables have a folder per micro-batch,
-so a replayed batch replaces its own rows.
+A micro-batch compares its payments with their stored versions, stores the outcomes
+that it changed and works out anew the streaks of the customers who had, or now have,
+one of these payments. Both tables have a folder per micro-batch, so a replayed batch
+replaces its own rows. Nothing is kept in memory between micro-batches.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from walletlens.operators.prepare import SUCCESS_STATUS, broadcast_if_small
 from walletlens.operators.versions import latest_first
 from walletlens.streaming.payments import read_table
 
-OUTCOMES = "customer_id bigint, transaction_id bigint, transaction_time timestamp_ntz, failed boolean, batch bigint"
+#: A payment's last version as of a micro-batch, once for every customer (``booked_to``) it was ever booked to.
+VERSIONS = "booked_to bigint, transaction_id bigint, customer_id bigint, status_id int, transaction_time timestamp_ntz, loaded_at timestamp_ntz"
+OUTCOMES = f"{VERSIONS}, failed boolean, batch bigint"
 STREAKS = "customer_id bigint, first_failure timestamp_ntz, last_failure timestamp_ntz, failures bigint, resolved boolean, batch bigint"
 
 
@@ -51,31 +53,41 @@ def start_failure_streaks(stream: DataFrame, statuses: DataFrame, table: str, ch
     payments, and those without an id or customer in their last version, don't count.
     """
     tie = ["status_id", "customer_id", "transaction_time"]
-    version = F.struct(F.struct(*latest_first(tie)).alias("order"), *tie)
-    # Every customer a payment was ever booked to: a correction may take it from one of them.
-    payments = stream.where("transaction_id is not null").groupBy("transaction_id").agg(
-        F.min(version).alias("last"), F.collect_set("customer_id").alias("customers")
-    )
+    version = F.struct(F.struct(*latest_first(tie)).alias("order"), *tie, "loaded_at")
+    payments = stream.where("transaction_id is not null").select(F.col("customer_id").alias("booked_to"), "transaction_id", *tie, "loaded_at")
     failing = broadcast_if_small(statuses.where(F.col("status_group") == "failure").select("status_id").distinct().withColumn("failing", F.lit(True)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = batch.select("transaction_id", F.explode("customers").alias("customer_id"), F.col("last.customer_id").alias("owner"), "last.status_id", "last.transaction_time")
+        stored = read_table(batch.sparkSession, f"{table}/outcomes", OUTCOMES)
+        earlier = stored.where(F.col("batch") < batch_id).join(batch.select("transaction_id"), "transaction_id", "left_semi")
+        # A correction may take a payment from a customer, so all it was ever booked to count.
+        last = batch.unionByName(earlier.select(*batch.columns)).groupBy("transaction_id").agg(F.min(version).alias("last"), F.collect_set("booked_to").alias("customers"))
         failed = F.when(F.col("status_id") == SUCCESS_STATUS, False).when(F.col("failing"), True)
-        changed = last.join(failing, "status_id", "left").select(
-            "customer_id", "transaction_id", "transaction_time", F.when(F.col("owner") == F.col("customer_id"), failed).alias("failed")
-        )
+        changed = last.select(F.explode("customers").alias("booked_to"), "transaction_id", "last.*").drop("order").join(failing, "status_id", "left")
+        changed = changed.withColumn("failed", F.when(F.col("customer_id") == F.col("booked_to"), failed)).drop("failing")
         changed.write.mode("overwrite").parquet(f"{table}/outcomes/batch={batch_id}")
-        stored = spark.read.schema(OUTCOMES).parquet(f"{table}/outcomes").where(F.col("batch") <= batch_id)
+
+        stored = read_table(batch.sparkSession, f"{table}/outcomes", OUTCOMES).where(F.col("batch") <= batch_id)
+        stored = stored.select(F.col("booked_to").alias("customer_id"), "transaction_id", "transaction_time", "failed", "batch")
         customers = stored.where(F.col("batch") == batch_id).select("customer_id").distinct()
-        current = stored.join(customers, "customer_id", "left_semi").groupBy("customer_id", "transaction_id").agg(
-            F.max_by(F.struct("transaction_time", "failed"), "batch").alias("now")
-        )
-        streaks = failure_streaks(current.select("customer_id", "now.*").where("failed is not null"), min_failures)
+        streaks = failure_streaks(_current_outcomes(stored, customers, min_failures), min_failures)
         # A customer without streaks has one row that says so.
         customers.join(streaks, "customer_id", "left").write.mode("overwrite").parquet(f"{table}/streaks/batch={batch_id}")
 
-    return payments.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).start()
+    return payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+
+
+def _current_outcomes(stored: DataFrame, customers: DataFrame, min_failures: int) -> DataFrame:
+    """The last outcome of every payment of those ``customers`` who can have a streak.
+
+    Most customers never had enough failures, so their payments are left out before any are shuffled.
+    """
+    failures = stored.where("failed").groupBy("customer_id").count().where(F.col("count") >= min_failures)
+    often = failures.join(customers, "customer_id", "left_semi").select("customer_id")
+    current = stored.join(often, "customer_id", "left_semi").groupBy("customer_id", "transaction_id").agg(
+        *[F.max_by(c, "batch").alias(c) for c in ("transaction_time", "failed")]
+    )
+    return current.drop("transaction_id").where("failed is not null")
 
 
 def read_failure_streaks(spark: SparkSession, table: str) -> DataFrame:
