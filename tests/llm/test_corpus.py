@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 from corpus_pipeline import in_a_known_language, without_repeated_lines
-from walletlens.llm import language, neighbour_graph, worker_memory
+from walletlens.llm import language, neighbour_graph, packing, worker_memory
 from walletlens.llm.byte_tokens import ByteTokens
 from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.fingerprints import likeness, text_fingerprints
@@ -138,6 +138,16 @@ def test_packing_holds_every_token_once(docs, texts):
     assert all(n <= 64 and n & (n - 1) == 0 for n in sizes.values())
 
 
+def test_weighing_many_texts_needs_little_memory():
+    texts = [np.arange(i, i + 500, dtype=np.int32) for i in range(4000)]
+    weights = packing._Weights(np.full(5000, 2), len(texts), 500 * len(texts))
+    tracemalloc.start()
+    found = weights.heaviest(texts)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 30_000_000 and found[-1] == weights.heaviest(texts[-1:])[0]
+
+
 @pytest.mark.parametrize("files", [1, 12])
 def test_like_documents_share_sequences_however_the_files_are_split(spark, files):
     rng = random.Random(5)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from walletlens.llm.byte_tokens import byte_tokens
 from walletlens.llm.staging import written
+from walletlens.llm.text_groups import groups_of
 
 #: Tokens after which a shard is closed.
 SHARD_TOKENS = 2_000_000
@@ -49,6 +50,9 @@ class _Weights:
 
     def heaviest(self, texts: list[np.ndarray]) -> np.ndarray:
         """The three heaviest terms of each text that other texts hold too, in one integer."""
+        return np.concatenate([np.zeros(0, dtype=np.int64), *map(self._heaviest, groups_of(texts))])
+
+    def _heaviest(self, texts: list[np.ndarray]) -> np.ndarray:
         owner, terms, counts = _terms(texts)
         weights = self.of(terms, counts, np.array([len(t) for t in texts])[owner]) * self._shared[terms]
         ranked = (weights * 2**16).astype(np.int64) << 21 | terms
@@ -66,8 +70,7 @@ def _corpus_weights(leftovers: DataFrame) -> _Weights:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders, texts, tokens = np.zeros(1, dtype=np.int64), 0, 0
         for batch in batches:
-            if batch.num_rows:
-                ids = [x.values.to_numpy() for x in batch.column(0)]
+            for ids in groups_of(x.values.to_numpy() for x in batch.column(0)):
                 more = np.bincount(_terms(ids)[1], minlength=len(holders))
                 more[: len(holders)] += holders
                 holders, texts, tokens = more, texts + len(ids), tokens + sum(map(len, ids))
@@ -84,7 +87,7 @@ def _corpus_weights(leftovers: DataFrame) -> _Weights:
 def _topic(ids: Column, weights: _Weights) -> Column:
     @F.pandas_udf("long")
     def heaviest(texts: pd.Series) -> pd.Series:
-        return pd.Series(weights.heaviest(list(texts)) if len(texts) else [], dtype="int64")
+        return pd.Series(weights.heaviest(texts), dtype="int64")
 
     return heaviest(ids)
 
