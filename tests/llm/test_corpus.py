@@ -24,7 +24,7 @@ from walletlens.llm.chat import training_windows, window_digests
 from walletlens.llm.fingerprints import likeness, text_fingerprints
 from walletlens.llm.language import language_of, reference_texts
 from walletlens.llm.line_spread import without_boilerplate
-from walletlens.llm.near_duplicates import _crowded_links, near_duplicate_groups, tree_links
+from walletlens.llm.near_duplicates import _counted_ngrams, _crowded_links, near_duplicate_groups, tree_links
 from walletlens.llm.neighbour_graph import nearest_vectors, neighbour_index
 from walletlens.llm.packing import packed_sequences
 from walletlens.llm.piece_codec import decode_pieces, encode_pieces
@@ -115,6 +115,12 @@ def test_a_common_passage_alone_links_no_texts(spark):
     assert [tuple(r) for r in links.collect()] == [(7, 99)]
 
 
+def test_ngrams_of_crowded_texts_are_hashed_once(spark):
+    texts = spark.createDataFrame([(1, "one two three four five"), (2, "one two")], "node long, text string")
+    often = _counted_ngrams(texts, 2, 80).groupBy("ngram").count()
+    assert often._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [") == 1
+
+
 def test_tree_links_connect_what_all_pairs_connect():
     rng = random.Random(3)
     base = [[rng.choice("abcdefgh") + rng.choice("xyz") for _ in range(30)] for _ in range(5)]

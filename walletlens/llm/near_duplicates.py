@@ -126,14 +126,10 @@ def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.select("a", "b"), commons.where("commons > spare").select("node").distinct()
 
 
-def _crowded_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar classes among the crowded ones.
+def _counted_ngrams(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node``, ``spare`` and ``ngram`` for each n-gram that counts in a text; ``spare`` of them are not among its first.
 
-    With all n-grams in one order, two similar sets share one among the first
-    (100 - ``percent``)% of each. Those of one text only come first and frequent ones
-    last, so a passage of many texts links only texts that hold little else. Odd hashes
-    come after all even ones: few texts need them, so half of the n-grams are counted.
-    All sets with such an n-gram in common are linked with the smallest of them.
+    Odd hashes come after all even ones: few texts need them, so half of the n-grams are counted.
     """
 
     @F.pandas_udf("spare int, ngrams array<bigint>")
@@ -148,7 +144,21 @@ def _crowded_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 spare.append(len(found[-1]) - first)
         return pd.DataFrame({"spare": pd.Series(spare, dtype="int32"), "ngrams": pd.Series(found, dtype=object)})
 
-    counted = texts.select("node", counted_ones("text").alias("set")).select("node", "set.spare", F.explode("set.ngrams").alias("ngram"))
+    # Spark puts a filter for empty lists before explode. It would run a deterministic function once
+    # more for it, in a second Python worker for every task.
+    once = counted_ones.asNondeterministic()
+    return texts.select("node", once("text").alias("set")).select("node", "set.spare", F.explode("set.ngrams").alias("ngram"))
+
+
+def _crowded_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar classes among the crowded ones.
+
+    With all n-grams in one order, two similar sets share one among the first
+    (100 - ``percent``)% of each. Those of one text only come first and frequent ones
+    last, so a passage of many texts links only texts that hold little else.
+    All sets with such an n-gram in common are linked with the smallest of them.
+    """
+    counted = _counted_ngrams(texts, words, percent)
     often = counted.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1")
     # Texts of one node with equal spares count together, which only keeps more.
     shared = counted.join(often, "ngram").groupBy("node", "spare").agg(F.sort_array(F.collect_list(F.struct("n", "ngram"))).alias("shared"))
