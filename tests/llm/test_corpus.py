@@ -12,6 +12,7 @@ import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -263,6 +264,13 @@ def test_neighbours_equal_comparing_all(spark):
     assert {r["vec_id"] for r in few} == {1, 2} and neighbour_index(table.where("false")) is None
 
 
+def test_a_block_gives_only_what_is_nearer_than_the_neighbours_known():
+    vectors = [[3.0, 0.0], [2.0, 0.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0]]
+    columns = {"block": [7] * 5, "visits": [False] * 3 + [True] * 2, "vec_id": [1, 2, 3, 8, 9], "vector": vectors, "farthest": [0.0] * 3 + [-2.5, 9.0]}
+    found = pa.Table.from_batches(neighbour_graph._compare(iter([pa.RecordBatch.from_pydict(columns)]), 2, None)).to_pylist()
+    assert [(r["vec_id"], sorted(n["vec_id"] for n in r["near"])) for r in found] == [(8, [1]), (9, [1, 2])]
+
+
 def test_neighbours_are_found_whatever_the_lengths(spark, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "BLOCK_ROWS", 200)
     centres = np.eye(8)

@@ -34,6 +34,8 @@ BLOCK_ROWS = 4000
 #: Vectors compared with a block at once: their distances are held in memory.
 VISITORS = 500
 MOST_PIVOTS = 1024
+#: Nearer than this is everything that can be compared.
+ANY_DISTANCE = float(np.finfo(float).max)
 FOUND = "vec_id long, near array<struct<distance: double, vec_id: long, block: long>>"
 
 
@@ -95,12 +97,15 @@ def _most_named(named: pd.Series, seen: pd.Series, n: pd.Series) -> pd.Series:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], keep: int, longest: float | None) -> Iterator[pa.RecordBatch]:
-    """The ``keep`` nearest members of a block for each visitor. Rows come by block, its members first."""
+    """The ``keep`` nearest members of a block for each visitor, as far as they are no farther than its ``farthest``.
+
+    Rows come by block, its members first.
+    """
     current, members, names = None, [], []
     for batch in batches:
         if not batch.num_rows:
             continue
-        block, ids = batch["block"].to_numpy(), batch["vec_id"].to_numpy()
+        block, ids, farthest = (batch[c].to_numpy() for c in ("block", "vec_id", "farthest"))
         visits = batch["visits"].to_numpy(zero_copy_only=False)
         vectors = batch["vector"].flatten().to_numpy().reshape(len(ids), -1)
         vectors = vectors if longest is None else _lifted(vectors, longest)
@@ -119,48 +124,58 @@ def _compare(batches: Iterator[pa.RecordBatch], keep: int, longest: float | None
                 last = min(at + VISITORS, end)
                 distance = -(vectors[at:last] @ members[0].T)
                 if longest is not None:
-                    distance[ids[at:last, None] == names[0]] = np.inf
-                best = np.argpartition(distance, min(keep, distance.shape[1]) - 1, axis=1)[:, :keep]
-                distance = np.take_along_axis(distance, best, 1)
-                real = np.isfinite(distance)
+                    distance[ids[at:last, None] == names[0]] = np.nan
+                closer = distance <= farthest[at:last, None]
+                many = np.flatnonzero(np.count_nonzero(closer, axis=1) > keep)
+                best = np.argpartition(distance[many], keep - 1, axis=1)[:, :keep] if len(many) else many[:, None]
+                closer[many] = False
+                closer[many[:, None], best] = True
+                visitor, member = np.nonzero(closer)
+                real = np.isfinite(distance[visitor, member])
+                visitor, member = visitor[real], member[real]
                 near = pa.StructArray.from_arrays(
-                    [pa.array(distance[real]), pa.array(names[0][best][real]), pa.array(np.full(real.sum(), current))],
+                    [pa.array(distance[visitor, member]), pa.array(names[0][member]), pa.array(np.full(len(member), current))],
                     ["distance", "vec_id", "block"],
                 )
-                offsets = pa.array(np.r_[0, real.sum(1).cumsum()], pa.int32())
+                offsets = pa.array(np.r_[0, np.bincount(visitor, minlength=last - at).cumsum()], pa.int32())
                 yield pa.RecordBatch.from_arrays([pa.array(ids[at:last]), pa.ListArray.from_arrays(offsets, near)], ["vec_id", "near"])
 
 
 def _visit(visitors: DataFrame, places: DataFrame, keep: int, longest: float | None) -> DataFrame:
-    """What each visitor (vec_id, vector, blocks) finds in its blocks."""
-    members = places.select("block", F.lit(False).alias("visits"), "vec_id", "vector")
-    visits = visitors.select(F.explode("blocks").alias("block"), F.lit(True).alias("visits"), "vec_id", "vector")
+    """What each visitor (vec_id, vector, blocks, farthest) finds in its blocks."""
+    members = places.select("block", F.lit(False).alias("visits"), "vec_id", "vector", F.lit(0.0).alias("farthest"))
+    visits = visitors.select(F.explode("blocks").alias("block"), F.lit(True).alias("visits"), "vec_id", "vector", "farthest")
     ordered = members.union(visits).repartition("block").sortWithinPartitions("block", "visits")
     return ordered.mapInArrow(partial(_compare, keep=keep, longest=longest), FOUND)
 
 
 def _descend(
     visitors: DataFrame, places: DataFrame, graph: DataFrame | None, keep: int,
-    longest: float | None, blocks: int, settled: float,
+    longest: float | None, blocks: int, settled: float, all_blocks: int,
 ) -> DataFrame:
     """The ``keep`` nearest vectors of every visitor (vec_id, vector, blocks).
 
     Neighbours of neighbours come from ``graph``, or from the growing lists
-    themselves. A visitor goes on while its list changes, and all stop once no
-    more than the share ``settled`` of the lists does. No block is seen twice,
-    so no vector is found twice.
+    themselves. A visitor goes on while its list changes and it hasn't seen
+    ``all_blocks``, and all stop once no more than the share ``settled`` of them
+    does. No block is seen twice, so no vector is found twice.
     """
-    merged = F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, keep)
-    found = _visit(visitors, places, keep, longest).groupBy("vec_id").agg(merged.alias("near"))
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, keep)
+    more = F.size("seen") < all_blocks
+    farthest = F.when(F.size("near") < keep, ANY_DISTANCE).otherwise(F.element_at("near", -1)["distance"])
+    # Otherwise Spark would run it once more to filter by its result.
+    most_named = _most_named.asNondeterministic()
+    found = _visit(visitors.withColumn("farthest", F.lit(ANY_DISTANCE)), places, keep, longest).groupBy("vec_id").agg(merged.alias("near"))
     state = written(
-        visitors.select("vec_id", F.col("blocks").alias("seen")).join(found, "vec_id").withColumn("changed", F.lit(True))
+        visitors.select("vec_id", F.col("blocks").alias("seen")).join(found, "vec_id").withColumn("changed", more)
     )
-    total = moving = state.count()
+    total, moving = state.count(), state.where("changed").count()
     while moving > settled * total:
         links = (graph or state).select(F.col("vec_id").alias("link"), F.array_distinct("near.block").alias("next"))
         asked = state.where("changed").select("vec_id", F.explode("near.vec_id").alias("link"))
         named = asked.join(links, "link").groupBy("vec_id").agg(F.flatten(F.collect_list("next")).alias("named"))
-        chosen = named.join(state.select("vec_id", "seen"), "vec_id").select("vec_id", _most_named("named", "seen", F.lit(blocks)).alias("blocks"))
+        known = state.select("vec_id", "seen", farthest.alias("farthest"))
+        chosen = named.join(known, "vec_id").select("vec_id", "farthest", most_named("named", "seen", F.lit(blocks)).alias("blocks"))
         chosen = written(chosen.where(F.size("blocks") > 0))
         if chosen.isEmpty():
             break
@@ -172,7 +187,7 @@ def _descend(
         state = written(
             both.groupBy("vec_id")
             .agg(merged.alias("near"), F.flatten(F.collect_list("seen")).alias("seen"), before.alias("before"))
-            .select("vec_id", "seen", "near", (F.col("near") != F.col("before")).alias("changed"))
+            .select("vec_id", "seen", "near", ((F.col("near") != F.col("before")) & more).alias("changed"))
         )
         moving = state.where("changed").count()
     return state.select("vec_id", "near")
@@ -203,7 +218,7 @@ def neighbour_index(rows: DataFrame, degree: int = 16, copies: int = 21, blocks:
         parts[cell >> 32] = n // BLOCK_ROWS + 1
     nearest = _blocks(pivots, parts, common["longest"], 3)
     places = written(distinct.withColumn("blocks", nearest).withColumn("block", F.col("blocks")[0]))
-    graph = _descend(places, places, None, degree, common["longest"], blocks, settled)
+    graph = _descend(places, places, None, degree, common["longest"], blocks, settled, int(parts.sum()))
     return NeighbourIndex(places, graph, pivots, parts, copies)
 
 
@@ -218,7 +233,7 @@ def nearest_vectors(index: NeighbourIndex, queries: DataFrame, k: int = 20, pool
     asked = written(usable_vectors(queries).where(F.size("vector") == length))
     distinct = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
     distinct = written(distinct.withColumn("blocks", _blocks(index.pivots, index.parts, None, blocks)))
-    found = _descend(distinct, index.places, index.graph, pool, None, blocks, 0.0)
+    found = _descend(distinct, index.places, index.graph, pool, None, blocks, 0.0, int(index.parts.sum()))
     best = found.select("vec_id", F.explode("near").alias("near")).select(
         F.col("vec_id").alias("asked"), F.col("near.vec_id").alias("vec_id"), (-F.col("near.distance")).alias("score")
     )
