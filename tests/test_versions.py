@@ -59,6 +59,31 @@ def test_cube_shuffles_customers_before_they_are_counted_for_all_totals(spark, s
     assert by_customer and not any("period" in line or "hash#" in line for line in by_customer)
 
 
+def test_cube_finds_the_totals_of_one_customer_at_a_time(spark, small):
+    tables = load_tables(spark, small)
+    plan = cube.payment_cube(successful_transactions(*tables.exports), tables.scenarios)._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "Aggregate(keys=[" in line]
+    # A table of customers and totals would hold 18 entries for each row of a task.
+    assert any("customer_id" in k for k in keys) and not any("customer_id" in k and "hash#" in k for k in keys)
+
+
+def test_cube_counts_each_customer_once_in_every_total(spark):
+    # Made-up payments: customers, products, platforms and amounts are missing, and one row comes twice.
+    rows = [(i, [None, 1, 2, 3][i % 4], [None, 1, 2, 9][i * i % 7 % 4], 1, START + dt.timedelta(days=i * 40), [None, 5][i % 2], [None, "", " IOS", "ios"][i % 5 % 4], None, START) for i in range(20)]
+    rows.append(rows[1])
+    labels = {1: ("Bills", "Water"), 2: ("Bills", None)}
+    scenarios = spark.createDataFrame([(i, *x) for i, x in labels.items()], "scenario_id int, category string, sub_category string")
+    expected = {}
+    for _, customer, scenario, _, at, amount, platform, *_ in rows:
+        category, sub = labels.get(scenario, (None, None))
+        for period in (None, f"{at:%Y}", f"{at:%Y%m}"):
+            for product in (("all", None, None), ("category", category, None), ("sub_category", category, sub)):
+                for where in (None, (platform or "").strip().lower() or "unknown"):
+                    expected.setdefault((period, *product, where), []).append((customer, amount or 0))
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in cube.payment_cube(spark.createDataFrame(rows, PAYMENT_SCHEMA), scenarios).collect()}
+    assert found == {k: (len(v), sum(a for _, a in v), len({c for c, _ in v} - {None})) for k, v in expected.items()}
+
+
 def test_stored_summaries_are_replaced(spark, small, scratch_dir):
     for job in (versions.month_close_restatements, versions.payment_cube):
         out = f"{scratch_dir}/{job.__name__}"

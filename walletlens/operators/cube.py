Find the totals of the payment cube for one customer at a time (payment_cube)

Symptom: Counting distinct customers spilled to disk, because a task held 18 entries for each of its customer rows at once.
Evidence: Over ten times the sf0.1 payments (4.4 million rows), the largest task of payment_cube held 487 MB. With memory cut to about 23 MB a task, the query spilled 801 MB, 428 MB of it in that step.
Fix: Rows are grouped by customer, and each of the 18 kinds of totals has a set for that customer only; the sets are then counted. No other step changed.
Effect: at 1 GB of input CPU 1190 -> 791 s, shuffle 2.56 -> 2.56 GB, spill 3.34 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 1309 -> 403 MB; at 6 GB of input CPU 5928 -> 3595 s, shuffle 15.48 -> 15.48 GB, spill 24.77 -> 0.38 GB, read 9.82 -> 9.82 GB, longest task 132 -> 46 s, peak JVM execution memory of a task 2517 -> 470 MB; with hot keys, at 1 GB of input CPU 1344 -> 738 s, shuffle 2.46 -> 2.46 GB, spill 3.02 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 59 -> 19 s, peak JVM execution memory of a task 1309 -> 403 MB.

@@ -26,8 +26,9 @@ def payment_cube(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
         F.sum("trans").alias("number_trans"), F.coalesce(F.sum("charged"), F.lit(0)).cast("decimal(38,0)").alias("total_charged")
     )
     payers = rows.where("customer_id is not null").select("customer_id", *cell).distinct().repartition("customer_id").join(labels, "scenario_id", "left")
-    hashes = F.array(*[_hash(t) for t in _totals()])
-    customers = payers.select("customer_id", F.explode(hashes).alias("hash")).distinct().groupBy("hash").agg(F.count("*").alias("customers"))
+    # Sets of one customer at a time: together, the 18 totals of every row would not fit into a task's memory.
+    counted = payers.groupBy("customer_id").agg(F.concat(*[F.collect_set(_hash(t)) for t in _totals()]).alias("hashes"))
+    customers = counted.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("customers"))
     found = totals.withColumn("hash", _hash({c: F.col(f"total.{c}") for c in TOTAL})).join(customers, "hash", "left")
     return found.select("total.*", "number_trans", "total_charged", F.coalesce("customers", F.lit(0)).alias("customers"))
 
