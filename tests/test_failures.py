@@ -47,6 +47,25 @@ def test_late_rows_and_corrections_change_streaks(spark, scratch_dir):
         assert {tuple(r) for r in failures.read_failure_streaks(spark, table).collect()} == _expected(i)
 
 
+@pytest.mark.parametrize("longest_list", [0, 10])
+def test_payments_of_other_customers_are_left_out_before_a_shuffle(spark, monkeypatch, longest_list):
+    monkeypatch.setattr(failures, "DIMENSION_BROADCAST_ROWS", longest_list)
+    # Made-up outcomes: payment 1 was corrected, payment 2 was taken from customer 7, and one has no customer.
+    rows = [(7, 1, START, True, 0), (7, 1, START, False, 1), (7, 2, START, True, 0), (7, 2, START, None, 2), (7, 3, None, True, 1), (8, 4, START, True, 0), (None, 5, START, True, 0), (None, 6, START, True, 0)]
+    stored = spark.createDataFrame(rows, "customer_id long, transaction_id long, transaction_time timestamp_ntz, failed boolean, batch long")
+    often = failures._often_failing(stored, stored.select("customer_id").distinct(), 2)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = failures._current_outcomes(stored, often.localCheckpoint())
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in current.collect()} == {(7, START, False), (7, None, True)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Without a list in every task, both sides of the join are shuffled, but nothing after it.
+    assert ("SortMergeJoin" in plan, plan.count("Exchange hashpartitioning(")) == ((False, 1) if longest_list else (True, 2))
+
+
 @pytest.mark.parametrize("least", [1, 3])
 def test_streaks_equal_a_plain_walk(spark, least):
     rows = [(i % 3, START + dt.timedelta(minutes=i * 37 % 400 // 2), i * i % 7 < 4) for i in range(200)]

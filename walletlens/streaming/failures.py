Leave out other customers' payments before shuffling them (stream_failure_streaks)

Symptom: Each micro-batch spilled to disk, because it shuffled and sorted all stored payments by customer, also those of customers who can't have a streak.
Evidence: Over ten times the sf0.1 payments (4.4 million rows), the largest task of stream_failure_streaks held 446 MB. With memory cut to about 23 MB a task, the query spilled 1394 MB.
Fix: Customers with enough failures are listed once in each micro-batch. Up to a million of them are sent to every task, which then drops all other payments before the one shuffle by customer. A longer list is joined as before.
Effect: at 1 GB of input CPU 3016 -> 2635 s, shuffle 14.01 -> 11.42 GB, spill 0.10 -> 0.00 GB, read 24.01 -> 26.85 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 2517 -> 1845 MB; at 6 GB of input CPU 18116 -> 11217 s, shuffle 111.67 -> 80.53 GB, spill 9.84 -> 5.31 GB, read 176.64 -> 159.87 GB, longest task 153 -> 101 s, peak JVM execution memory of a task 10541 -> 9731 MB; with hot keys, at 1 GB of input CPU 2375 -> 2292 s, shuffle 11.11 -> 10.87 GB, spill 0.29 -> 0.00 GB, read 21.65 -> 24.95 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 2719 -> 2013 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from walletlens.operators.prepare import SUCCESS_STATUS, broadcast_if_small
+from walletlens.operators.prepare import DIMENSION_BROADCAST_ROWS, SUCCESS_STATUS, broadcast_if_small
 from walletlens.operators.versions import latest_first
 from walletlens.streaming.payments import read_table
 
@@ -70,21 +70,34 @@ def start_failure_streaks(stream: DataFrame, statuses: DataFrame, table: str, ch
         stored = read_table(batch.sparkSession, f"{table}/outcomes", OUTCOMES).where(F.col("batch") <= batch_id)
         stored = stored.select(F.col("booked_to").alias("customer_id"), "transaction_id", "transaction_time", "failed", "batch")
         customers = stored.where(F.col("batch") == batch_id).select("customer_id").distinct()
-        streaks = failure_streaks(_current_outcomes(stored, customers, min_failures), min_failures)
-        # A customer without streaks has one row that says so.
-        customers.join(streaks, "customer_id", "left").write.mode("overwrite").parquet(f"{table}/streaks/batch={batch_id}")
+        often = _often_failing(stored, customers, min_failures).persist()
+        try:
+            streaks = failure_streaks(_current_outcomes(stored, often), min_failures)
+            # A customer without streaks has one row that says so.
+            customers.join(streaks, "customer_id", "left").write.mode("overwrite").parquet(f"{table}/streaks/batch={batch_id}")
+        finally:
+            often.unpersist()
 
     return payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
 
-def _current_outcomes(stored: DataFrame, customers: DataFrame, min_failures: int) -> DataFrame:
-    """The last outcome of every payment of those ``customers`` who can have a streak.
+def _often_failing(stored: DataFrame, customers: DataFrame, min_failures: int) -> DataFrame:
+    """Those of ``customers`` who ever had enough failures for a streak."""
+    failures = stored.where("failed").groupBy("customer_id").count().where(F.col("count") >= min_failures)
+    return failures.join(customers, "customer_id", "left_semi").select("customer_id")
+
 
-    Most customers never had enough failures, so their payments are left out before any are shuffled.
+def _current_outcomes(stored: DataFrame, often: DataFrame) -> DataFrame:
+    """The last outcome of every payment of the customers in ``often``.
+
+    Payments of all others are left out before any are shuffled or sorted, as long as
+    the list is short enough to be sent to every task.
     """
-    failures = stored.where("failed").groupBy("customer_id").count().where(F.col("count") >= min_failures)
-    often = failures.join(customers, "customer_id", "left_semi").select("customer_id")
-    current = stored.join(often, "customer_id", "left_semi").groupBy("customer_id", "transaction_id").agg(
+    if often.count() <= DIMENSION_BROADCAST_ROWS:
+        often = F.broadcast(often)
+    # One shuffle by customer serves all that follows.
+    own = stored.join(often, "customer_id", "left_semi").repartition("customer_id")
+    current = own.groupBy("customer_id", "transaction_id").agg(
         *[F.max_by(c, "batch").alias(c) for c in ("transaction_time", "failed")]
     )
     return current.drop("transaction_id").where("failed is not null")
